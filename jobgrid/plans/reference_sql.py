@@ -1,0 +1,3 @@
+"""DuckDB statements stating what several jobs return, over the raw tables as views."""
+
+REFERENCE_SQL: dict[str, str] = {}
