@@ -80,6 +80,21 @@ def read_loaded(spark: SparkSession, spec: SourceSpec, table_path: str) -> DataF
     return spark.read.schema(spec.bronze_schema()).parquet(table_path)
 
 
+def load_many(spark: SparkSession, loads: list[tuple[SourceSpec, str, str, str]]) -> None:
+    """Run several ``(spec, landing_dir, table_path, checkpoint_dir)`` loads concurrently.
+
+    The loads are independent streams, so they share the cluster instead
+    of waiting for each other; the first failure is raised once all have
+    stopped.
+    """
+    queries = [start_load(spark, spec, landing, table, checkpoint) for spec, landing, table, checkpoint in loads]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def load_all_sources(spark: SparkSession, landing_root: str, table_root: str, checkpoint_root: str) -> DataFrame:
     """Load new files of all eight sources; return each table's row count.
 
@@ -87,10 +102,16 @@ def load_all_sources(spark: SparkSession, landing_root: str, table_root: str, ch
     tables go to ``table_root/<source>`` and progress to
     ``checkpoint_root/<source>``.
     """
+    load_many(
+        spark,
+        [
+            (spec, f"{landing_root}/{spec.name}", f"{table_root}/{spec.name}", f"{checkpoint_root}/{spec.name}")
+            for spec in SOURCES
+        ],
+    )
     counts = []
     for spec in SOURCES:
         table_path = f"{table_root}/{spec.name}"
-        load_new_files(spark, spec, f"{landing_root}/{spec.name}", table_path, f"{checkpoint_root}/{spec.name}")
         counts.append(
             read_loaded(spark, spec, table_path).agg(F.count("*").alias("row_count")).select(
                 F.lit(spec.name).alias("table_name"), "row_count"

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from jobgrid.operators import gold
 from jobgrid.operators.silver import SILVER_JOBS
-from jobgrid.plans.incremental import load_new_files, read_loaded
+from jobgrid.plans.incremental import load_many, read_loaded
 from jobgrid.sources.specs import SOURCES
 
 # Gold facts: name, builder over the silver tables, replaced on every run?
@@ -74,24 +74,26 @@ def _generation(spark: SparkSession, table: str) -> str | None:
 def load_bronze_layer(spark: SparkSession, layout: Layout, landing_root: str, full_refresh: bool = False) -> None:
     """Load newly arrived files of every source into its bronze table.
 
-    A full refresh starts a new load generation: the table is emptied and
-    every file is loaded again under fresh progress tracking.
+    The eight sources load concurrently.  A full refresh starts a new load
+    generation: the table is re-registered over a fresh folder and every
+    file is loaded again under fresh progress tracking.
     """
+    loads, fresh = [], []
     for spec in SOURCES:
         table = layout.table("bronze", spec.name)
-        path = layout.bronze_path(spec.name)
         generation = None if full_refresh else _generation(spark, table)
         if generation is None:
             generation = f"g{int(time.time() * 1000)}"
-            if spark.catalog.tableExists(table):
-                spark.sql(f"DROP TABLE {table}")
-            path = f"{path}/{generation}"
-            load_new_files(spark, spec, f"{landing_root}/{spec.name}", path, layout.checkpoint(spec.name, generation))
-            spark.catalog.createTable(table, path=path, source="parquet", schema=spec.bronze_schema())
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('jobgrid.load_generation' = '{generation}')")
-        else:
-            path = f"{path}/{generation}"
-            load_new_files(spark, spec, f"{landing_root}/{spec.name}", path, layout.checkpoint(spec.name, generation))
+            fresh.append((spec, table, generation))
+        path = f"{layout.bronze_path(spec.name)}/{generation}"
+        loads.append((spec, f"{landing_root}/{spec.name}", path, layout.checkpoint(spec.name, generation)))
+    load_many(spark, loads)
+    for spec, table, generation in fresh:
+        if spark.catalog.tableExists(table):
+            spark.sql(f"DROP TABLE {table}")
+        path = f"{layout.bronze_path(spec.name)}/{generation}"
+        spark.catalog.createTable(table, path=path, source="parquet", schema=spec.bronze_schema())
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('jobgrid.load_generation' = '{generation}')")
 
 
 def bronze_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
