@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from jobgrid.functions import ANNUAL_FACTORS, annual_salary, label_key, words
 from jobgrid.operators.common import industry_labels, latest_per_key
-from jobgrid.operators.current import VERSION_ORDER
+from jobgrid.operators.current import version_order
 
 
 def current_postings(postings: DataFrame) -> DataFrame:
     """Latest version of every posting with all cleaned columns."""
     rows = postings.where(F.col("job_id").isNotNull())
-    return latest_per_key(rows, ["job_id"], list(VERSION_ORDER))
+    return latest_per_key(rows, ["job_id"], version_order())
 
 
 def state_of(location: str = "location"):

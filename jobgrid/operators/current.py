@@ -27,19 +27,22 @@ CURRENT_COLUMNS = (
     "expiry",
 )
 
-# Version order: newest first, then the more viewed and applied version;
-# the remaining columns only make the pick deterministic among equal rows.
-VERSION_ORDER = (
-    F.desc_nulls_last("listed_time"),
-    F.desc_nulls_last("views"),
-    F.desc_nulls_last("applies"),
-    F.desc_nulls_last("expiry"),
-    F.desc_nulls_last("close_time"),
-    F.asc_nulls_last("company_id"),
-    F.asc_nulls_last("title"),
-    F.desc_nulls_last("max_salary"),
-    F.asc_nulls_last("formatted_work_type"),
-)
+def version_order() -> list:
+    """Newest version first, then the more viewed and applied one.
+
+    The remaining columns only make the pick deterministic among equal rows.
+    """
+    return [
+        F.desc_nulls_last("listed_time"),
+        F.desc_nulls_last("views"),
+        F.desc_nulls_last("applies"),
+        F.desc_nulls_last("expiry"),
+        F.desc_nulls_last("close_time"),
+        F.asc_nulls_last("company_id"),
+        F.asc_nulls_last("title"),
+        F.desc_nulls_last("max_salary"),
+        F.asc_nulls_last("formatted_work_type"),
+    ]
 
 
 def current_versions(postings: DataFrame, extra: tuple[str, ...] = ("close_time",)) -> DataFrame:
@@ -49,7 +52,7 @@ def current_versions(postings: DataFrame, extra: tuple[str, ...] = ("close_time"
     """
     cols = list(dict.fromkeys(CURRENT_COLUMNS + tuple(extra) + ("close_time",)))
     rows = postings.where(F.col("job_id").isNotNull()).select(*cols)
-    latest = latest_per_key(rows, ["job_id"], list(VERSION_ORDER))
+    latest = latest_per_key(rows, ["job_id"], version_order())
     keep = list(dict.fromkeys(CURRENT_COLUMNS + tuple(extra)))
     return latest.select(*keep)
 

@@ -10,24 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobgrid.functions import label_key, month_start, to_integer
-from jobgrid.operators.common import latest_per_key
+from jobgrid.operators.headcount import latest_snapshots
 from jobgrid.plans.tables import SourceTables
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each company's latest snapshot with a known headcount.
-
-    Ties at the same time go to the greater headcount, then the greater
-    follower count (NULL lowest).
-    """
-    rows = snapshots.where(F.col("employee_count").isNotNull())
-    return latest_per_key(
-        rows,
-        ["company_id"],
-        [F.desc("time_recorded"), F.desc("employee_count"), F.desc_nulls_last("follower_count")],
-    ).select("company_id", "time_recorded", "employee_count", "follower_count")
-
-
 def latest_employee_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_snapshots(SourceTables(spark, source_dir).snapshots())
 

@@ -25,8 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from jobgrid.functions import epoch_to_timestamp, to_integer
 from jobgrid.operators.bronze import to_bronze
-from jobgrid.operators.common import industry_labels, latest_per_key
+from jobgrid.operators.common import industry_labels
 from jobgrid.operators.current import CURRENT_COLUMNS, merge_current
+from jobgrid.operators.headcount import latest_snapshots
 from jobgrid.operators.silver import silver_job_postings
 from jobgrid.sources.files import csv_reader
 from jobgrid.sources.specs import EMPLOYEE_COUNTS, JOB_POSTINGS, SourceSpec
@@ -143,16 +144,12 @@ def silver_job_postings_schema() -> StructType:
     )
 
 
-# Order of headcount snapshots: newest, then larger headcount, then more followers.
-SNAPSHOT_ORDER = (F.desc("time_recorded"), F.desc("employee_count"), F.desc_nulls_last("follower_count"))
-
-
 def merge_latest_headcount(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Latest snapshot per company over the previous table and a new batch."""
     rows = batch.where(F.col("employee_count").isNotNull())
     if current is not None:
         rows = current.unionByName(rows)
-    return latest_per_key(rows, ["company_id"], list(SNAPSHOT_ORDER))
+    return latest_snapshots(rows)
 
 
 def stream_latest_headcount(
