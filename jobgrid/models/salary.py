@@ -1,17 +1,21 @@
 """Predict a posting's yearly-equivalent maximum salary.
 
-A linear model on the logarithm of the yearly USD salary, fed with hashed
-title words, the company's industries, and one-hot experience level,
-work type and state.  Spark ML fits it with distributed gradient steps,
-so training scales with the cluster.  ``salary_prediction_model`` fills in
-salaries for postings that publish none.
+A ridge regression on the logarithm of the yearly USD salary, fed with
+hashed title words, the company's industries, and one-hot experience
+level, work type and state.  The feature space is kept near a thousand
+columns so Spark ML solves the normal equations from one distributed pass
+over the rows; the ridge strength is chosen on a held-out split
+(``TrainValidationSplit``).  ``salary_prediction_model`` fills in salaries
+for postings that publish none.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +25,13 @@ from jobgrid.plans.tables import SourceTables
 CATEGORIES = ("experience", "work_type", "state")
 
 
-def salary_pipeline(reg_param: float = 0.05, title_features: int = 1 << 12) -> Pipeline:
+REG_GRID = (0.01, 0.1, 1.0, 10.0)
+
+
+def salary_pipeline(reg_param: float = 0.1, title_features: int = 1 << 10) -> Pipeline:
     stages = [
         HashingTF(inputCol="title_words", outputCol="title_vec", numFeatures=title_features, binary=True),
-        HashingTF(inputCol="industries", outputCol="industry_vec", numFeatures=1 << 8, binary=True),
+        HashingTF(inputCol="industries", outputCol="industry_vec", numFeatures=1 << 7, binary=True),
     ]
     for c in CATEGORIES:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
@@ -36,7 +43,9 @@ def salary_pipeline(reg_param: float = 0.05, title_features: int = 1 << 12) -> P
         )
     )
     stages.append(
-        LinearRegression(featuresCol="features", labelCol="log_salary", regParam=reg_param, elasticNetParam=0.0, maxIter=50)
+        LinearRegression(
+            featuresCol="features", labelCol="log_salary", regParam=reg_param, elasticNetParam=0.0, solver="normal"
+        )
     )
     return Pipeline(stages=stages)
 
@@ -46,8 +55,19 @@ def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("annual_max") > 0).withColumn("log_salary", F.log("annual_max"))
 
 
-def fit_salary_model(rows: DataFrame, reg_param: float = 0.05) -> PipelineModel:
-    return salary_pipeline(reg_param).fit(training_rows(rows))
+def fit_salary_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
+    """Fit the pipeline, choosing the ridge strength on a 75/25 split of ``rows``."""
+    pipeline = salary_pipeline()
+    lr = pipeline.getStages()[-1]
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=RegressionEvaluator(labelCol="log_salary", metricName="rmse"),
+        trainRatio=0.75,
+        seed=seed,
+    )
+    return search.fit(training_rows(rows)).bestModel
 
 
 def predict_salary(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -55,11 +75,11 @@ def predict_salary(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("predicted_annual_max", F.exp("prediction"))
 
 
-def salary_prediction_model(spark: SparkSession, source_dir: str, reg_param: float = 0.05) -> DataFrame:
+def salary_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on postings with a yearly-equivalent USD salary; predict those without a salary."""
     t = SourceTables(spark, source_dir)
     rows = salary_rows(t.postings(), t.company_industries()).cache()
-    model = fit_salary_model(rows, reg_param)
+    model = fit_salary_model(rows)
     missing = rows.where(F.col("salary_missing"))
     return predict_salary(model, missing).select(
         "job_id", "title", "experience", "work_type", "state", "industries", "predicted_annual_max"

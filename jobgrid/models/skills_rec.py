@@ -2,8 +2,10 @@
 
 Item-to-item association: from all postings, the confidence of a rule
 "a posting asking for skill a also asks for skill b" is the share of
-postings with ``a`` that also have ``b``.  A posting is recommended the
-skills it lacks with the highest confidence from any skill it has.  Rule
+postings with ``a`` that also have ``b``, smoothed towards the overall
+share of postings with ``b`` so that rules seen on few postings do not
+dominate.  A posting is recommended the skills it lacks with the highest
+confidence from any skill it has.  Rule
 counts come from pairs formed inside each posting's own skill set, and
 scoring joins each posting's skills to the rules of those skills, so the
 work per posting is bounded by the skill vocabulary.
@@ -19,9 +21,14 @@ from jobgrid.plans.skills import job_skill_pairs
 from jobgrid.plans.tables import SourceTables
 
 
-def skill_rules(job_skills: DataFrame, min_jobs: int = 2) -> DataFrame:
-    """``(antecedent, consequent, confidence, jobs)`` from distinct ``(job_id, skill)`` rows."""
-    support = job_skills.groupBy("skill").agg(F.count("*").alias("skill_jobs"))
+def skill_rules(job_skills: DataFrame, min_jobs: int = 2, prior_weight: float = 50.0) -> DataFrame:
+    """``(antecedent, consequent, confidence, jobs)`` from distinct ``(job_id, skill)`` rows.
+
+    ``confidence = (jobs(a, b) + w * share(b)) / (jobs(a) + w)`` with
+    ``w = prior_weight`` and ``share(b)`` the share of all postings asking
+    for ``b``.
+    """
+    stats = skill_stats(job_skills)
     a = job_skills.select("job_id", F.col("skill").alias("antecedent"))
     b = job_skills.select("job_id", F.col("skill").alias("consequent"))
     pairs = (
@@ -31,16 +38,54 @@ def skill_rules(job_skills: DataFrame, min_jobs: int = 2) -> DataFrame:
         .agg(F.count("*").alias("jobs"))
         .where(F.col("jobs") >= min_jobs)
     )
-    return pairs.join(support.withColumnRenamed("skill", "antecedent"), "antecedent").select(
-        "antecedent", "consequent", (F.col("jobs") / F.col("skill_jobs")).alias("confidence"), "jobs"
+    return (
+        pairs.join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")
+        .join(stats.select(F.col("skill").alias("consequent"), "share"), "consequent")
+        .select("antecedent", "consequent", _confidence("jobs", prior_weight).alias("confidence"), "jobs")
+    )
+
+
+def skill_stats(job_skills: DataFrame) -> DataFrame:
+    """``(skill, skill_jobs, share)``: postings per skill and their share of all postings."""
+    total = job_skills.select("job_id").distinct().count()
+    return job_skills.groupBy("skill").agg(F.count("*").alias("skill_jobs")).withColumn(
+        "share", F.col("skill_jobs") / F.lit(float(max(total, 1)))
     )
 
 
-def recommend_skills(job_skills: DataFrame, rules: DataFrame, k: int = 3, min_confidence: float = 0.05) -> DataFrame:
-    """Top ``k`` missing skills per posting: ``(job_id, rank, skill, score)``."""
+def _confidence(jobs: str, prior_weight: float):
+    w = F.lit(prior_weight)
+    return (F.coalesce(F.col(jobs), F.lit(0)) + w * F.col("share")) / (F.col("skill_jobs") + w)
+
+
+def recommend_skills(
+    job_skills: DataFrame,
+    rules: DataFrame,
+    k: int = 3,
+    min_confidence: float = 0.0,
+    popular: int = 10,
+    prior_weight: float = 50.0,
+) -> DataFrame:
+    """Top ``k`` missing skills per posting: ``(job_id, rank, skill, score)``.
+
+    Candidates are the consequents of the posting's rules plus the
+    ``popular`` most requested skills overall (whose score falls back to
+    the smoothed prior when no rule links them).
+    """
+    stats = skill_stats(job_skills)
+    top = [r[0] for r in stats.orderBy(F.desc("skill_jobs"), F.asc("skill")).limit(popular).collect()]
     have = job_skills.select("job_id", F.col("skill").alias("antecedent"))
+    from_rules = have.join(rules, "antecedent").select("job_id", "antecedent", "consequent", "confidence")
+    prior = (
+        have.select("job_id", "antecedent", F.explode(F.array(*[F.lit(s) for s in top])).alias("consequent"))
+        .join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")
+        .join(stats.select(F.col("skill").alias("consequent"), "share"), "consequent")
+        .withColumn("none", F.lit(None).cast("long"))
+        .select("job_id", "antecedent", "consequent", _confidence("none", prior_weight).alias("confidence"))
+    )
     scored = (
-        have.join(rules.where(F.col("confidence") >= min_confidence), "antecedent")
+        from_rules.unionByName(prior)
+        .where(F.col("confidence") >= min_confidence)
         .groupBy("job_id", F.col("consequent").alias("skill"))
         .agg(F.max("confidence").alias("score"))
     )

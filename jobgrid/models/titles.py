@@ -1,16 +1,17 @@
 """Cluster cleaned job titles into role families.
 
-Each title is described by its words and by the skills its postings
-request (as a bag weighted by how many of its postings ask for each).
-Both are hashed into one normalised vector and grouped with Spark ML's
-distributed k-means.
+Each title is described by its words, minus seniority words that say
+nothing about the role, and by the skills its postings request.  Both are
+hashed into one normalised vector and grouped with Spark ML's distributed
+k-means.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +19,25 @@ from jobgrid.models.features import title_skill_rows
 from jobgrid.plans.tables import SourceTables
 
 
+# Seniority and grade words, dropped so that e.g. a senior and a junior
+# nurse fall into the same role family.
+SENIORITY_WORDS = ["senior", "sr", "junior", "jr", "lead", "principal", "staff", "entry", "level", "i", "ii", "iii", "iv"]
+
+
+# Weight of the skill profile against the title words (each of unit length).
+SKILL_WEIGHT = 0.5
+
+
 def title_pipeline(k: int, seed: int = 7) -> Pipeline:
     return Pipeline(
         stages=[
-            HashingTF(inputCol="title_words", outputCol="word_vec", numFeatures=1 << 12, binary=True),
+            StopWordsRemover(inputCol="title_words", outputCol="role_words", stopWords=SENIORITY_WORDS),
+            HashingTF(inputCol="role_words", outputCol="word_vec", numFeatures=1 << 12, binary=True),
             HashingTF(inputCol="skill_list", outputCol="skill_vec", numFeatures=1 << 8, binary=True),
-            VectorAssembler(inputCols=["word_vec", "skill_vec"], outputCol="raw_features"),
-            Normalizer(inputCol="raw_features", outputCol="features", p=2.0),
+            Normalizer(inputCol="word_vec", outputCol="word_unit", p=2.0),
+            Normalizer(inputCol="skill_vec", outputCol="skill_unit", p=2.0),
+            ElementwiseProduct(inputCol="skill_unit", outputCol="skill_part", scalingVec=Vectors.dense([SKILL_WEIGHT] * (1 << 8))),
+            VectorAssembler(inputCols=["word_unit", "skill_part"], outputCol="features"),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
         ]
     )

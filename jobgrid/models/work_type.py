@@ -1,16 +1,19 @@
 """Predict a posting's formatted work type from its title and description.
 
-Words of title and description are hashed into term frequencies,
-weighted by inverse document frequency, and fed to a multinomial
-logistic regression; all three stages are distributed Spark ML
-estimators.  ``work_type_classifier`` labels postings whose work type is
-missing.
+Words of the raw title (bracketed tags such as "[Contract]" included) and
+of the description are hashed into term frequencies, weighted by inverse
+document frequency, and fed to a multinomial logistic regression whose
+regularisation is chosen on a held-out split; every stage is a
+distributed Spark ML estimator.  ``work_type_classifier`` labels postings
+whose work type is missing.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +25,41 @@ from jobgrid.plans.tables import SourceTables
 
 
 def text_rows(postings: DataFrame) -> DataFrame:
-    """Current postings with the words of title and description."""
+    """Current postings with the words of raw title and description.
+
+    ``postings`` are cleaned postings carrying ``raw_title``.
+    """
     cur = current_postings(postings)
-    text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
+    text = F.concat_ws(" ", F.coalesce("raw_title", F.lit("")), F.coalesce("description", F.lit("")))
     return cur.select("job_id", "title", "formatted_work_type", words(text).alias("tokens"))
 
 
-def work_type_pipeline(num_features: int = 1 << 15, reg_param: float = 0.01) -> Pipeline:
+REG_GRID = (0.001, 0.01, 0.1, 1.0)
+
+
+def work_type_pipeline(num_features: int = 1 << 14, reg_param: float = 0.01) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="formatted_work_type", outputCol="label", handleInvalid="skip"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=40),
         ]
     )
 
 
-def fit_work_type_model(rows: DataFrame) -> PipelineModel:
-    return work_type_pipeline().fit(rows.where(F.col("formatted_work_type").isNotNull()))
+def fit_work_type_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
+    """Fit on labelled rows, choosing the regularisation on a 75/25 split."""
+    pipeline = work_type_pipeline()
+    lr = pipeline.getStages()[-1]
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
+        trainRatio=0.75,
+        seed=seed,
+    )
+    return search.fit(rows.where(F.col("formatted_work_type").isNotNull())).bestModel
 
 
 def predict_work_type(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -53,7 +72,7 @@ def predict_work_type(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def work_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn work types from labelled postings; label the postings that lack one."""
-    rows = text_rows(SourceTables(spark, source_dir).postings()).cache()
+    rows = text_rows(SourceTables(spark, source_dir).postings(keep_raw=("title",))).cache()
     model = fit_work_type_model(rows)
     unlabeled = rows.where(F.col("formatted_work_type").isNull()).drop("formatted_work_type")
     return predict_work_type(model, unlabeled).select("job_id", "title", "predicted_work_type", "confidence")

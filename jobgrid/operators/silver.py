@@ -67,7 +67,9 @@ def _posting_column(name: str):
     return F.col(name)
 
 
-def silver_job_postings(bronze: DataFrame, columns: tuple[str, ...] = SILVER_POSTING_COLUMNS) -> DataFrame:
+def silver_job_postings(
+    bronze: DataFrame, columns: tuple[str, ...] = SILVER_POSTING_COLUMNS, keep_raw: tuple[str, ...] = ()
+) -> DataFrame:
     """Clean bronze postings.
 
     ``company_name`` (which holds the company ID) becomes a bigint
@@ -76,9 +78,11 @@ def silver_job_postings(bronze: DataFrame, columns: tuple[str, ...] = SILVER_POS
     ``remote_allowed`` is true when its number equals 1 and ``sponsored``
     is a boolean spelling; experience level is upper-cased.  Pass
     ``columns`` to build only the columns a job needs, so the Parquet scan
-    reads no others.
+    reads no others.  ``keep_raw`` carries bronze columns along unchanged
+    as ``raw_<name>``.
     """
-    return bronze.select([_posting_column(c) for c in columns])
+    raw = [F.col(c).alias(f"raw_{c}") for c in keep_raw]
+    return bronze.select([_posting_column(c) for c in columns] + raw)
 
 
 def silver_companies(bronze: DataFrame) -> DataFrame:

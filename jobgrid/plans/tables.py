@@ -27,9 +27,9 @@ class SourceTables:
     def bronze(self, name: str) -> DataFrame:
         return bronze_from_raw(self.spark, self.source_dir, name)
 
-    def postings(self) -> DataFrame:
-        """Cleaned postings (as the silver table holds them)."""
-        return sv.silver_job_postings(self.bronze("job_postings"))
+    def postings(self, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+        """Cleaned postings (as the silver table holds them), plus ``raw_<name>`` columns."""
+        return sv.silver_job_postings(self.bronze("job_postings"), keep_raw=keep_raw)
 
     def companies(self) -> DataFrame:
         return sv.silver_companies(self.bronze("companies"))
