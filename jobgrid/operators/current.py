@@ -57,29 +57,16 @@ def current_versions(postings: DataFrame, extra: tuple[str, ...] = ("close_time"
     return latest.select(*keep)
 
 
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of cleaned postings into a current-postings table."""
-    cols = list(CURRENT_COLUMNS) + ["close_time"]
-    incoming = batch.select(*cols)
-    if current is not None:
-        present = current.columns
-        base = current.select(*[F.col(c) if c in present else F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in cols])
-        incoming = base.unionByName(incoming)
-    return current_versions(incoming)
-
-
 def upsert_current(spark, table_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of cleaned postings into the stored current-postings table.
 
-    The table keeps one complete snapshot per merge; the new snapshot is
-    the previous one merged with the batch.  Merging the same batch again
-    yields an identical snapshot.  Returns the new table contents.
+    The table is merge-on-read (:class:`jobgrid.streaming.snapshots.KeyedTable`):
+    the batch is reduced and stored as the next delta, so a merge costs the
+    batch's size.  Merging the same batch again leaves the table's rows
+    unchanged.  Returns the table's current rows.
     """
-    from jobgrid.streaming.snapshots import SnapshotTable
+    from jobgrid.streaming.snapshots import KeyedTable
 
-    table = SnapshotTable(table_path)
-    versions = table._versions(spark)
-    previous = table.latest(spark)
-    nxt = (versions[-1] + 1) if versions else 0
-    table.write(merge_current(previous, batch), nxt)
-    return table.latest(spark).select(*CURRENT_COLUMNS)
+    table = KeyedTable(table_path, current_versions)
+    table.write_batch(batch.select(*CURRENT_COLUMNS, "close_time"), table.next_batch_id(spark))
+    return table.read(spark).select(*CURRENT_COLUMNS)

@@ -2,17 +2,18 @@
 
 Every job reads its landing folder as a file stream in arrival order
 (``maxFilesPerTrigger`` bounds each micro-batch), keeps its progress in a
-checkpoint, and maintains a keyed result table with
-:class:`~jobgrid.streaming.snapshots.SnapshotTable`.  By default a job
+checkpoint, and maintains a merge-on-read keyed result table
+(:class:`~jobgrid.streaming.snapshots.KeyedTable`).  By default a job
 processes everything that has arrived and stops (``availableNow``), which
 is also how a scheduled run catches up after a stop.
 
 * Counting jobs keep running counts in Spark's state store (one row per
   key, no watermark, so late rows still count) and emit changed keys
-  each micro-batch (``update`` mode); the sink replaces those keys.
-* Latest-version jobs need no streaming state: each micro-batch is merged
-  into the previous snapshot by the same maximum that defines the latest
-  version, which is order-independent and idempotent.
+  each micro-batch (``update`` mode); the table keeps each key's row
+  from the newest batch.
+* Latest-version jobs need no streaming state: each micro-batch is
+  reduced and merged by the same maximum that defines the latest version,
+  which is order-independent and idempotent.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from jobgrid.functions import epoch_to_timestamp, to_integer
 from jobgrid.operators.bronze import to_bronze
 from jobgrid.operators.common import industry_labels
-from jobgrid.operators.current import CURRENT_COLUMNS, merge_current
+from jobgrid.operators.current import CURRENT_COLUMNS, current_versions
 from jobgrid.operators.headcount import latest_snapshots
 from jobgrid.operators.silver import silver_job_postings
 from jobgrid.sources.files import csv_reader
 from jobgrid.sources.specs import EMPLOYEE_COUNTS, JOB_POSTINGS, SourceSpec
-from jobgrid.streaming.snapshots import SnapshotTable, replace_by_key, snapshot_writer
+from jobgrid.streaming.snapshots import KeyedTable, latest_batch_per_key
 
 
 def source_stream(spark: SparkSession, spec: SourceSpec, landing_dir: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -58,9 +59,11 @@ def _run(stream: DataFrame, name: str, checkpoint_dir: str, write_batch, mode: s
         raise query.exception()
 
 
-def _result(spark: SparkSession, table: SnapshotTable, schema: StructType) -> DataFrame:
-    latest = table.latest(spark)
-    return latest if latest is not None else spark.createDataFrame([], schema)
+def _result(spark: SparkSession, table: KeyedTable, schema: StructType) -> DataFrame:
+    current = table.read(spark)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return current.select(*schema.fieldNames())
 
 
 def stream_postings_by_industry(
@@ -84,9 +87,8 @@ def stream_postings_by_industry(
         .groupBy("industry")
         .agg(F.count("job_id").alias("total_offers"))
     )
-    table = SnapshotTable(sink_dir)
-    _run(counts, "postings_by_industry", checkpoint_dir,
-         snapshot_writer(table, lambda cur, upd: replace_by_key(cur, upd, ["industry"])), "update")
+    table = KeyedTable(sink_dir, latest_batch_per_key(["industry"]))
+    _run(counts, "postings_by_industry", checkpoint_dir, table.as_batch_writer(), "update")
     schema = StructType([StructField("industry", StringType()), StructField("total_offers", LongType())])
     return _result(spark, table, schema)
 
@@ -106,9 +108,8 @@ def stream_hourly_posting_counts(
         .agg(F.count("job_id").alias("postings"))
         .select(F.col("w.start").alias("window_start"), "postings")
     )
-    table = SnapshotTable(sink_dir)
-    _run(counts, "hourly_postings", checkpoint_dir,
-         snapshot_writer(table, lambda cur, upd: replace_by_key(cur, upd, ["window_start"])), "update")
+    table = KeyedTable(sink_dir, latest_batch_per_key(["window_start"]))
+    _run(counts, "hourly_postings", checkpoint_dir, table.as_batch_writer(), "update")
     schema = StructType([StructField("window_start", TimestampNTZType()), StructField("postings", LongType())])
     return _result(spark, table, schema)
 
@@ -120,12 +121,9 @@ def stream_upsert_current_postings(
     postings = silver_job_postings(
         source_stream(spark, JOB_POSTINGS, landing_dir, fmt), tuple(CURRENT_COLUMNS) + ("close_time",)
     )
-    table = SnapshotTable(sink_dir)
-    _run(postings, "upsert_postings", checkpoint_dir, snapshot_writer(table, merge_current), "append")
-    latest = table.latest(spark)
-    if latest is None:
-        return spark.createDataFrame([], silver_job_postings_schema())
-    return latest.select(*CURRENT_COLUMNS)
+    table = KeyedTable(sink_dir, current_versions)
+    _run(postings, "upsert_postings", checkpoint_dir, table.as_batch_writer(), "append")
+    return _result(spark, table, silver_job_postings_schema())
 
 
 def silver_job_postings_schema() -> StructType:
@@ -144,14 +142,6 @@ def silver_job_postings_schema() -> StructType:
     )
 
 
-def merge_latest_headcount(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest snapshot per company over the previous table and a new batch."""
-    rows = batch.where(F.col("employee_count").isNotNull())
-    if current is not None:
-        rows = current.unionByName(rows)
-    return latest_snapshots(rows)
-
-
 def stream_latest_headcount(
     spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -166,8 +156,8 @@ def stream_latest_headcount(
         "employee_count",
         "follower_count",
     )
-    table = SnapshotTable(sink_dir)
-    _run(snapshots, "latest_headcount", checkpoint_dir, snapshot_writer(table, merge_latest_headcount), "append")
+    table = KeyedTable(sink_dir, latest_snapshots)
+    _run(snapshots, "latest_headcount", checkpoint_dir, table.as_batch_writer(), "append")
     schema = StructType(
         [
             StructField("company_id", LongType()),

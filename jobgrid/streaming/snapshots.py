@@ -1,73 +1,91 @@
-"""A keyed result table maintained by a stream, one snapshot per micro-batch.
-
-Micro-batch ``n`` writes snapshot ``v=<n>`` computed from the newest
-complete snapshot older than ``n`` plus the batch's rows.  A snapshot is
-complete once its ``_SUCCESS`` marker exists.  Replaying batch ``n`` after
-a crash recomputes exactly the same snapshot from the same predecessor, so
-the table is exactly-once even though ``foreachBatch`` itself is
-at-least-once.  Readers always see a whole snapshot, never a half-written
-one.
+"""Keyed result tables maintained from micro-batches, merged on read.
+
+A micro-batch does not rewrite the table.  It reduces its own rows to one
+per key and writes them as a delta folder named by its batch number
+(``delta/b=<n>``); every few batches the deltas are folded into a new
+base (``base/v=<n>``).  Reading takes the newest complete base plus the
+deltas after it and reduces them with the same merge function.  Writing a
+batch therefore costs the batch's size, not the table's, and replaying a
+batch after a crash overwrites its own delta with identical rows, so the
+table is exactly-once although ``foreachBatch`` is at-least-once.  A
+folder counts only once its ``_SUCCESS`` marker exists.
+
+The merge function must pick one row per key from any collection of
+candidate rows, independently of their order: a maximum under a fixed
+order (latest version) or the row of the highest batch number (running
+counts) both qualify.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+BATCH_COL = "_batch"
 
-class SnapshotTable:
-    """Versioned Parquet snapshots of one keyed table under ``path``."""
 
-    def __init__(self, path: str):
+class KeyedTable:
+    """A merge-on-read keyed table under ``path``."""
+
+    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 8):
         self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    # -- folder bookkeeping -------------------------------------------------
+    def _complete(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
         jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
         fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
+            if status.isDirectory() and name.startswith(prefix):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[2:]))
+                    found.append(int(name[len(prefix):]))
         return sorted(found)
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot (older than ``before`` when given)."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
-        if not versions:
-            return None
-        return spark.read.parquet(f"{self.path}/v={versions[-1]}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+    def batches(self, spark: SparkSession) -> list[int]:
+        return self._complete(spark, "delta", "b=")
 
+    # -- writing --------------------------------------------------------------
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch of candidate rows; fold deltas into a new base now and then."""
+        spark = batch.sparkSession
+        rows = batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+        self.merge(rows).write.mode("overwrite").parquet(f"{self.path}/delta/b={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.read(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+
+    def next_batch_id(self, spark: SparkSession) -> int:
+        done = self.batches(spark)
+        return (done[-1] + 1) if done else 0
+
+    # -- reading --------------------------------------------------------------
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """The table as of batch ``upto`` (default: all complete batches)."""
+        bases = [v for v in self._complete(spark, "base", "v=") if upto is None or v <= upto]
+        base = bases[-1] if bases else -1
+        deltas = [b for b in self.batches(spark) if b > base and (upto is None or b <= upto)]
+        paths = ([f"{self.path}/base/v={base}"] if bases else []) + [f"{self.path}/delta/b={b}" for b in deltas]
+        if not paths:
+            return None
+        return self.merge(spark.read.parquet(*paths))
 
-def replace_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not updated, plus all ``updates`` (NULL keys match)."""
-    if current is None:
-        return updates
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(updates, cond, "left_anti")
-    return kept.unionByName(updates)
+    def as_batch_writer(self) -> Callable[[DataFrame, int], None]:
+        """This table's ``foreachBatch`` function."""
+        return self.write_batch
 
 
-def snapshot_writer(
-    table: SnapshotTable, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: new snapshot = merge(previous snapshot, batch)."""
+def latest_batch_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge keeping, per key (NULL a key of its own), the row of the highest batch."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = table.latest(spark, before=batch_id)
-        table.write(merge(previous, batch), batch_id)
+    def merge(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COL))
+        return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
-    return write_batch
+    return merge

@@ -36,3 +36,16 @@ def test_batches_in_any_order_and_repeated(spark, scratch_dir):
     views = {r["job_id"]: (r["views"], str(r["listed_time"])) for r in expected}
     assert set(views) == {"1", "2", "3"}
     assert views["2"][0] == 3
+
+
+def test_keyed_table_compaction_and_replay(spark, scratch_dir):
+    from jobgrid.streaming.snapshots import KeyedTable, latest_batch_per_key
+
+    table = KeyedTable(f"{scratch_dir}/counts", latest_batch_per_key(["k"]), compact_every=2)
+    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [("c", 5)], [("b", 7), (None, 3)], [("a", 9)]]
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, "k string, n bigint"), i)
+    table.write_batch(spark.createDataFrame(batches[3], "k string, n bigint"), 3)  # a replayed batch
+    got = {r["k"]: r["n"] for r in table.read(spark).collect()}
+    assert got == {"a": 9, "b": 7, "c": 5, None: 3}
+    assert {r["k"]: r["n"] for r in table.read(spark, upto=1).collect()} == {"a": 2, "b": 1, None: 1}
