@@ -59,16 +59,25 @@ class KeyedTable:
         rows = batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
         self.merge(rows).write.mode("overwrite").parquet(f"{self.path}/delta/b={batch_id}")
         if (batch_id + 1) % self.compact_every == 0:
-            self.read(spark, upto=batch_id).write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+            folded = self.read(spark, upto=batch_id, base_below=batch_id)
+            folded.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
 
     def next_batch_id(self, spark: SparkSession) -> int:
         done = self.batches(spark)
         return (done[-1] + 1) if done else 0
 
     # -- reading --------------------------------------------------------------
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        """The table as of batch ``upto`` (default: all complete batches)."""
-        bases = [v for v in self._complete(spark, "base", "v=") if upto is None or v <= upto]
+    def read(self, spark: SparkSession, upto: int | None = None, base_below: int | None = None) -> DataFrame | None:
+        """The table as of batch ``upto`` (default: all complete batches).
+
+        ``base_below`` restricts the starting base to versions older than
+        it, so a base can be rebuilt without reading itself.
+        """
+        bases = [
+            v
+            for v in self._complete(spark, "base", "v=")
+            if (upto is None or v <= upto) and (base_below is None or v < base_below)
+        ]
         base = bases[-1] if bases else -1
         deltas = [b for b in self.batches(spark) if b > base and (upto is None or b <= upto)]
         paths = ([f"{self.path}/base/v={base}"] if bases else []) + [f"{self.path}/delta/b={b}" for b in deltas]
