@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.models.features import salary_rows
+from jobgrid.operators.common import materialize
 from jobgrid.plans.tables import SourceTables
 
 CATEGORIES = ("experience", "work_type", "state")
@@ -66,6 +67,7 @@ def fit_salary_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
         evaluator=RegressionEvaluator(labelCol="log_salary", metricName="rmse"),
         trainRatio=0.75,
         seed=seed,
+        parallelism=len(REG_GRID),
     )
     return search.fit(training_rows(rows)).bestModel
 
@@ -78,7 +80,7 @@ def predict_salary(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def salary_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on postings with a yearly-equivalent USD salary; predict those without a salary."""
     t = SourceTables(spark, source_dir)
-    rows = salary_rows(t.postings(), t.company_industries()).cache()
+    rows = materialize(salary_rows(t.postings(), t.company_industries()))
     model = fit_salary_model(rows)
     missing = rows.where(F.col("salary_missing"))
     return predict_salary(model, missing).select(

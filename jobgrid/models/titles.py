@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.models.features import title_skill_rows
+from jobgrid.operators.common import materialize
 from jobgrid.plans.tables import SourceTables
 
 
@@ -50,7 +51,7 @@ def fit_title_clusters(rows: DataFrame, k: int = 12, seed: int = 7) -> PipelineM
 def title_clusters(spark: SparkSession, source_dir: str, k: int = 12, seed: int = 7) -> DataFrame:
     """``(title, cluster, postings, cluster_titles)`` for every cleaned title."""
     t = SourceTables(spark, source_dir)
-    rows = title_skill_rows(t.postings(), t.skills()).cache()
+    rows = materialize(title_skill_rows(t.postings(), t.skills()))
     model = fit_title_clusters(rows, k, seed)
     assigned = model.transform(rows).select("title", F.col("cluster").cast("int").alias("cluster"), "postings")
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_titles"))

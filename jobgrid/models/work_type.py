@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobgrid.functions import words
 from jobgrid.models.features import current_postings
+from jobgrid.operators.common import materialize
 from jobgrid.plans.tables import SourceTables
 
 
@@ -34,16 +35,16 @@ def text_rows(postings: DataFrame) -> DataFrame:
     return cur.select("job_id", "title", "formatted_work_type", words(text).alias("tokens"))
 
 
-REG_GRID = (0.001, 0.01, 0.1, 1.0)
+REG_GRID = (0.01, 0.1, 1.0)
 
 
-def work_type_pipeline(num_features: int = 1 << 14, reg_param: float = 0.01) -> Pipeline:
+def work_type_pipeline(num_features: int = 1 << 13, reg_param: float = 0.01) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="formatted_work_type", outputCol="label", handleInvalid="skip"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=40),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=30),
         ]
     )
 
@@ -58,6 +59,7 @@ def fit_work_type_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
         trainRatio=0.75,
         seed=seed,
+        parallelism=len(REG_GRID),
     )
     return search.fit(rows.where(F.col("formatted_work_type").isNotNull())).bestModel
 
@@ -72,7 +74,7 @@ def predict_work_type(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def work_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn work types from labelled postings; label the postings that lack one."""
-    rows = text_rows(SourceTables(spark, source_dir).postings(keep_raw=("title",))).cache()
+    rows = materialize(text_rows(SourceTables(spark, source_dir).postings(keep_raw=("title",))))
     model = fit_work_type_model(rows)
     unlabeled = rows.where(F.col("formatted_work_type").isNull()).drop("formatted_work_type")
     return predict_work_type(model, unlabeled).select("job_id", "title", "predicted_work_type", "confidence")
