@@ -104,7 +104,9 @@ CURRENT_CTE = """
 cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY listed_time DESC NULLS LAST,
-                                 views DESC NULLS LAST, applies DESC NULLS LAST) AS rn
+                                 views DESC NULLS LAST, applies DESC NULLS LAST, expiry DESC NULLS LAST,
+                                 close_time DESC NULLS LAST, company_id ASC NULLS LAST, title ASC NULLS LAST,
+                                 max_salary DESC NULLS LAST, formatted_work_type ASC NULLS LAST) AS rn
     FROM p WHERE job_id IS NOT NULL) WHERE rn = 1
 )"""
 
@@ -472,6 +474,49 @@ SELECT co.company_id, co.name, co.company_size, coalesce(ind.industries, []) AS
 FROM co LEFT JOIN ind ON co.company_id = ind.company_id LEFT JOIN spe ON co.company_id = spe.company_id
 LEFT JOIN lat ON co.company_id = lat.company_id LEFT JOIN pos ON co.company_id = pos.company_id"""
 
+def _bad_number(col: str) -> str:
+    return f"({col} IS NOT NULL AND TRY_CAST({col} AS DOUBLE) IS NULL)"
+
+
+_RULES = [
+    ("job_id", "job_id", "(job_id IS NULL OR NOT regexp_full_match(job_id, '[0-9]+'))"),
+    ("company_id", "company_name", _bad_number("company_name")),
+    *[("number", c, _bad_number(c)) for c in ("max_salary", "med_salart", "min_salary", "applies", "views")],
+    *[("time", c, _bad_number(c)) for c in ("original_listed_time", "expiry", "close_time", "listed_time")],
+    ("flag", "sponsored", "(sponsored IS NOT NULL AND TRY_CAST(sponsored AS BOOLEAN) IS NULL)"),
+    ("flag", "remote_allowed", _bad_number("remote_allowed")),
+    ("salary_range", "min_salary",
+     "(TRY_CAST(min_salary AS DOUBLE) IS NOT NULL AND TRY_CAST(max_salary AS DOUBLE) IS NOT NULL"
+     " AND TRY_CAST(min_salary AS DOUBLE) > TRY_CAST(max_salary AS DOUBLE))"),
+]
+
+VALIDATE_JOB_POSTINGS = "\nUNION ALL\n".join(
+    f"SELECT job_id, '{rule}' AS rule, '{col}' AS \"column\", {col} AS bad_value FROM job_postings WHERE {cond}"
+    for rule, col, cond in _RULES
+)
+
+_POSTING_COLUMNS = (
+    "job_id", "company_name", "title", "description", "max_salary", "med_salart", "min_salary", "pay_period",
+    "formatted_work_type", "location", "applies", "original_listed_time", "remote_allowed", "views",
+    "job_posting_url", "application_url", "application_type", "expiry", "close_time",
+    "formatted_experience_level", "skills_desc", "listed_time", "posting_domain", "sponsored", "work_type",
+    "currency", "compensation_type",
+)
+
+COLUMN_NULL_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS empties, count(DISTINCT {c}) AS distinct_values "
+    f"FROM job_postings"
+    for c in _POSTING_COLUMNS
+)
+
+DESCRIPTION_TERM_FREQUENCY = r"""
+WITH d AS (SELECT DISTINCT job_id, description FROM job_postings WHERE job_id IS NOT NULL AND description IS NOT NULL),
+w AS (SELECT job_id, description, unnest(regexp_extract_all(lower(description), '[\pL\p{Nd}]+')) AS word FROM d),
+c AS (SELECT job_id, description, word, count(*) AS n FROM w GROUP BY 1, 2, 3)
+SELECT word, count(*) AS documents, CAST(sum(n) AS BIGINT) AS occurrences FROM c GROUP BY word
+ORDER BY documents DESC, word LIMIT 100"""
+
 # Query name -> statement, for every job stated here.
 REFERENCE_SQL: dict[str, str] = {
     "silver_job_postings": SILVER_JOB_POSTINGS,
@@ -535,4 +580,7 @@ REFERENCE_SQL: dict[str, str] = {
     "listing_lag_by_industry": LISTING_LAG_BY_INDUSTRY,
     "open_postings_as_of": OPEN_POSTINGS_AS_OF,
     "company_monthly_rank": COMPANY_MONTHLY_RANK,
+    "validate_job_postings": VALIDATE_JOB_POSTINGS,
+    "column_null_profile": COLUMN_NULL_PROFILE,
+    "description_term_frequency": DESCRIPTION_TERM_FREQUENCY,
 }
