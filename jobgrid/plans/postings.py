@@ -394,3 +394,20 @@ def orphan_postings(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("company_id")
         .agg(F.sum("n").cast("long").alias("postings"), F.count("job_id").alias("distinct_jobs"))
     )
+
+
+def salary_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly-equivalent USD maximum salary per US state of the posting's location.
+
+    ``median_annual_max`` is exact: rows are first counted per (state,
+    salary) so the median's state per group is bounded by distinct salaries.
+    """
+    p = _annualised(SourceTables(spark, source_dir).postings())
+    tail = F.trim(F.regexp_extract("location", r",([^,]*)$", 1))
+    state = F.when(F.col("location").contains(",") & tail.rlike(US_STATE), tail)
+    per_value = p.groupBy(state.alias("state"), "annual_max").agg(F.count("*").alias("w"))
+    return per_value.groupBy("state").agg(
+        F.sum("w").cast("long").alias("postings"),
+        (F.sum(F.col("annual_max") * F.col("w")) / F.sum("w")).alias("avg_annual_max"),
+        F.expr("percentile(annual_max, 0.5, w)").alias("median_annual_max"),
+    )

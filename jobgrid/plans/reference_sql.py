@@ -517,6 +517,29 @@ c AS (SELECT job_id, description, word, count(*) AS n FROM w GROUP BY 1, 2, 3)
 SELECT word, count(*) AS documents, CAST(sum(n) AS BIGINT) AS occurrences FROM c GROUP BY word
 ORDER BY documents DESC, word LIMIT 100"""
 
+SALARY_BY_STATE = _with(POSTINGS_CTE, ANNUAL_CTE) + """
+SELECT CASE WHEN strpos(location, ',') > 0
+             AND regexp_full_match(trim(regexp_extract(location, ',([^,]*)$', 1)), '[A-Z]{2}')
+            THEN trim(regexp_extract(location, ',([^,]*)$', 1)) END AS state,
+       count(*) AS postings, avg(annual_max) AS avg_annual_max, median(annual_max) AS median_annual_max
+FROM a GROUP BY 1"""
+
+BENEFIT_SHARE_BY_INDUSTRY = _with(POSTINGS_CTE) + """,
+ji AS (SELECT DISTINCT p.job_id, upper(trim(x.industry)) AS industry
+       FROM p JOIN company_industries x ON p.company_id = CAST(x.company_id AS BIGINT)
+       WHERE p.job_id IS NOT NULL AND x.industry IS NOT NULL),
+tot AS (SELECT industry, count(*) AS jobs_total FROM ji GROUP BY 1),
+jb AS (SELECT DISTINCT job_id, type FROM benefits WHERE type IS NOT NULL)
+SELECT ji.industry, jb.type, count(*) AS jobs_with_benefit, tot.jobs_total, count(*) / tot.jobs_total AS share
+FROM ji JOIN jb ON ji.job_id = jb.job_id JOIN tot ON ji.industry = tot.industry
+GROUP BY ji.industry, jb.type, tot.jobs_total"""
+
+MONTHLY_SKILL_DEMAND = _with(POSTINGS_CTE) + """,
+m AS (SELECT DISTINCT job_id, CAST(date_trunc('month', listed_time) AS DATE) AS month FROM p
+      WHERE job_id IS NOT NULL AND listed_time IS NOT NULL),
+js AS (SELECT DISTINCT job_id, upper(trim(skill_abr)) AS skill FROM job_skills)
+SELECT m.month, js.skill, count(DISTINCT js.job_id) AS jobs FROM js JOIN m ON js.job_id = m.job_id GROUP BY 1, 2"""
+
 # Query name -> statement, for every job stated here.
 REFERENCE_SQL: dict[str, str] = {
     "silver_job_postings": SILVER_JOB_POSTINGS,
@@ -583,4 +606,7 @@ REFERENCE_SQL: dict[str, str] = {
     "validate_job_postings": VALIDATE_JOB_POSTINGS,
     "column_null_profile": COLUMN_NULL_PROFILE,
     "description_term_frequency": DESCRIPTION_TERM_FREQUENCY,
+    "salary_by_state": SALARY_BY_STATE,
+    "benefit_share_by_industry": BENEFIT_SHARE_BY_INDUSTRY,
+    "monthly_skill_demand": MONTHLY_SKILL_DEMAND,
 }

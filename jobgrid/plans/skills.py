@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgrid.functions import label_key, to_integer
+from jobgrid.functions import label_key, month_start, to_integer
 from jobgrid.operators.common import company_sizes, industry_labels, top_k_per_group
 from jobgrid.plans.tables import SourceTables
 
@@ -162,3 +162,38 @@ def top_specialities_per_industry(spark: SparkSession, source_dir: str, k: int =
     )
     ranked = top_k_per_group(counts, ["industry"], [F.desc("companies"), F.asc("speciality")], k)
     return ranked.select("industry", "rank", "speciality", "companies")
+
+
+def benefit_share_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of a company industry's postings that offer each benefit type.
+
+    Industries are normalised labels; a posting counts once per industry
+    and benefit type, however many rows repeat it.
+    """
+    t = SourceTables(spark, source_dir)
+    jobs = job_industry_pairs(t.postings(), t.company_industries())
+    totals = jobs.groupBy("industry").agg(F.count("*").alias("jobs_total"))
+    offered = t.benefits().select("job_id", "type").where(F.col("type").isNotNull()).distinct()
+    with_benefit = jobs.join(offered, "job_id").groupBy("industry", "type").agg(F.count("*").alias("jobs_with_benefit"))
+    return (
+        with_benefit.join(totals, "industry")
+        .withColumn("share", F.col("jobs_with_benefit").cast("double") / F.col("jobs_total"))
+        .select("industry", "type", "jobs_with_benefit", "jobs_total", "share")
+    )
+
+
+def monthly_skill_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct postings requesting each skill per UTC listing month."""
+    t = SourceTables(spark, source_dir)
+    months = (
+        t.postings()
+        .where(F.col("job_id").isNotNull() & F.col("listed_time").isNotNull())
+        .select("job_id", month_start("listed_time").alias("month"))
+        .distinct()
+    )
+    return (
+        job_skill_pairs(t.skills())
+        .join(months, "job_id")
+        .groupBy("month", "skill")
+        .agg(F.countDistinct("job_id").alias("jobs"))
+    )
