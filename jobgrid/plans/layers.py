@@ -18,6 +18,7 @@ Layers run strictly in order and an exception in one stops the rest.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,22 +106,40 @@ def bronze_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return frames
 
 
+def write_tables(writes: list[tuple[DataFrame, str, str]]) -> None:
+    """Write ``(frame, mode, table)`` triples as concurrent Spark jobs.
+
+    The tables of one layer do not depend on each other, so their jobs
+    share the cluster instead of queueing; the first failure is raised
+    after all writes have finished.
+    """
+    def write(item):
+        df, mode, table = item
+        df.write.mode(mode).format("parquet").saveAsTable(table)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for future in [pool.submit(write, w) for w in writes]:
+            future.result()
+
+
 def build_silver_layer(spark: SparkSession, layout: Layout, full_refresh: bool = False) -> None:
     """Clean each bronze table into silver; existing silver tables are kept unless refreshing."""
     bronze = bronze_frames(spark, layout)
-    for spec in SOURCES:
-        df = SILVER_JOBS[spec.name](bronze[spec.name])
-        df.write.mode("overwrite" if full_refresh else "ignore").format("parquet").saveAsTable(
-            layout.table("silver", spec.silver_table)
-        )
+    mode = "overwrite" if full_refresh else "ignore"
+    write_tables(
+        [(SILVER_JOBS[s.name](bronze[s.name]), mode, layout.table("silver", s.silver_table)) for s in SOURCES]
+    )
 
 
 def build_gold_layer(spark: SparkSession, layout: Layout, full_refresh: bool = False) -> None:
     """Aggregate silver into the four fact tables."""
     silver = {spec.name: spark.table(layout.table("silver", spec.silver_table)) for spec in SOURCES}
-    for name, build, replace in GOLD_FACTS:
-        mode = "overwrite" if (replace or full_refresh) else "ignore"
-        build(silver).write.mode(mode).format("parquet").saveAsTable(layout.table("gold", name))
+    write_tables(
+        [
+            (build(silver), "overwrite" if (replace or full_refresh) else "ignore", layout.table("gold", name))
+            for name, build, replace in GOLD_FACTS
+        ]
+    )
 
 
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:
