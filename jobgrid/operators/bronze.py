@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, VariantType
 
 from jobgrid.functions import to_integer
 from jobgrid.sources.files import read_raw_table, read_source_files
-from jobgrid.sources.specs import BY_NAME, SourceSpec
+from jobgrid.operators.validation import split_postings
+from jobgrid.sources.specs import BY_NAME, JOB_POSTINGS, SourceSpec
 
 
 def to_bronze(rows: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -43,3 +44,14 @@ def load_bronze(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
 def bronze_from_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Bronze rows of a source whose raw rows are kept as Parquet."""
     return to_bronze(read_raw_table(spark, raw_dir, name), BY_NAME[name])
+
+
+def load_postings_with_quarantine(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """Typed bronze postings from the CSV files under ``path``, bad rows set aside.
+
+    Rows breaking a typing rule (see :mod:`jobgrid.operators.validation`) are
+    appended whole to ``quarantine_path`` with the rules they break; only
+    the other rows are typed, so one bad value no longer fails the load.
+    """
+    good = split_postings(read_source_files(spark, path, JOB_POSTINGS), quarantine_path)
+    return to_bronze(good, JOB_POSTINGS)

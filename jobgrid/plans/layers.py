@@ -182,3 +182,38 @@ def refresh_all_layers(
     build_silver_layer(spark, layout, full_refresh)
     build_gold_layer(spark, layout, full_refresh)
     return table_counts(spark, layout)
+
+
+def gold_reports(spark: SparkSession, location: str, prefix: str = "jobgrid", industry: str | None = None) -> dict[str, DataFrame]:
+    """The dashboard's reports read from the stored gold tables.
+
+    The four gold tables are cached in the session (and re-cached, so a
+    rebuild is picked up), since every report reads one of them.  Each
+    report is a lazy DataFrame.
+    """
+    from jobgrid.operators import reports
+
+    layout = Layout(prefix, location.rstrip("/"))
+    facts = {}
+    for name, _, _ in GOLD_FACTS:
+        table = layout.table("gold", name)
+        spark.catalog.refreshTable(table)
+        if spark.catalog.isCached(table):
+            spark.catalog.uncacheTable(table)
+        spark.catalog.cacheTable(table)
+        facts[name] = spark.table(table)
+    analysis = facts["fact_job_analysis_by_industry"]
+    out = {
+        "report_company_sizes": reports.report_company_sizes(facts["fact_postings_by_company_size"]),
+        "report_top_industries": reports.report_top_industries(facts["fact_postings_by_industry"]),
+        "report_work_types": reports.report_work_types(facts["fact_postings_by_work_type"]),
+        "report_work_type_share": reports.report_work_type_share(facts["fact_postings_by_work_type"]),
+        "report_industry_list": reports.report_industry_list(analysis),
+        "report_top_titles_all": reports.report_top_titles_all(analysis),
+        "report_top_salaries_all": reports.report_top_salaries_all(analysis),
+    }
+    if industry:
+        out["report_industry_detail"] = reports.report_industry_detail(analysis, industry)
+        out["report_top_titles"] = reports.report_top_titles(analysis, industry)
+        out["report_top_salaries"] = reports.report_top_salaries(analysis, industry)
+    return out

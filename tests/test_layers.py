@@ -37,3 +37,16 @@ def test_build_rerun_and_full_refresh(spark, scratch_dir):
     full = counts(refresh_all_layers(spark, landing, f"{scratch_dir}/wh", prefix="t1", full_refresh=True))
     assert full[("bronze", "job_postings")] == 4 and full[("silver", "job_postings")] == 4
     assert full[("gold", "fact_postings_by_work_type")] == 3
+
+
+def test_reports_read_cached_gold_tables(spark, scratch_dir):
+    from jobgrid.plans.layers import gold_reports
+
+    landing = f"{scratch_dir}/landing"
+    write_sources(landing, FIRST)
+    refresh_all_layers(spark, landing, f"{scratch_dir}/wh", prefix="t2")
+    reports = gold_reports(spark, f"{scratch_dir}/wh", prefix="t2", industry="SOFTWARE")
+    assert spark.catalog.isCached("t2_gold.fact_job_analysis_by_industry")
+    assert [tuple(r) for r in reports["report_work_types"].collect()] == [("Full-time", 1), ("Part-time", 1)]
+    assert [r[0] for r in reports["report_top_titles"].collect()] == ["DATA ENGINEER "]
+    assert [r[0] for r in reports["report_industry_list"].collect()] == ["RETAIL ", "SOFTWARE"]
