@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobgrid.functions import label_key, month_start, to_integer
+from jobgrid.operators.asof import asof_latest
 from jobgrid.operators.headcount import latest_snapshots
 from jobgrid.plans.tables import SourceTables
 
@@ -49,32 +50,22 @@ def follower_monthly_change(spark: SparkSession, source_dir: str) -> DataFrame:
 def postings_with_headcount_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each posting with its company's latest headcount known when it was listed.
 
-    Snapshots are gathered into one time-sorted array per company and
-    joined to postings by company; the as-of pick is a filter plus maximum
-    over that short array, evaluated per row inside the JVM.  No window
-    runs over a company's postings, so a company holding a large share of
-    postings does not become one oversized sorted partition.
+    An as-of join (:func:`jobgrid.operators.asof.asof_latest`) bucketed by
+    company and day, so a company holding a large share of postings or
+    snapshots never becomes one oversized window partition.
     """
     t = SourceTables(spark, source_dir)
     postings = t.postings().select("job_id", "company_id", "listed_time").where(
         F.col("company_id").isNotNull() & F.col("listed_time").isNotNull()
     )
-    history = (
-        t.snapshots()
-        .where(F.col("employee_count").isNotNull())
-        .select("company_id", F.struct(F.col("time_recorded").alias("t"), F.col("employee_count").alias("n")).alias("s"))
-        .groupBy("company_id")
-        .agg(F.array_sort(F.collect_set("s")).alias("history"))
-    )
-    joined = postings.join(history, "company_id", "left")
-    known = F.filter(F.coalesce("history", F.array()), lambda s: s["t"] <= F.col("listed_time"))
-    pick = F.array_max(known)
+    snapshots = t.snapshots().where(F.col("employee_count").isNotNull())
+    joined = asof_latest(postings, snapshots, "company_id", "listed_time", "time_recorded", "employee_count")
     return joined.select(
         "job_id",
         "company_id",
         "listed_time",
-        pick["t"].alias("snapshot_time"),
-        pick["n"].alias("employee_count"),
+        F.col("asof_time").alias("snapshot_time"),
+        F.col("asof_value").alias("employee_count"),
     )
 
 
