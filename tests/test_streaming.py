@@ -104,3 +104,21 @@ def test_stream_latest_headcount_matches_batch(spark, scratch_dir):
         to_integer("employee_count").alias("employee_count"), to_integer("follower_count").alias("follower_count")))
     assert_same_rows(got, batch.collect(), "headcount")
     assert {r["company_id"]: r["employee_count"] for r in got} == {10: 9, 20: 7}
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, scratch_dir):
+    """Files landing after a run are picked up by the next run from the checkpoint."""
+    import os
+
+    landing = f"{scratch_dir}/postings"
+    os.makedirs(landing)
+    land(BATCHES[:2], landing, JOB_POSTINGS.columns)
+    args = (landing, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    first = {r[0]: r[1] for r in jobs.stream_hourly_posting_counts(spark, *args).collect()}
+    assert sum(first.values()) == 5
+    table = pa.table({c: pa.array([r[c] for r in BATCHES[2]], pa.string()) for c in JOB_POSTINGS.columns})
+    pq.write_table(table, f"{landing}/part-late.parquet")
+    second = {r[0]: r[1] for r in jobs.stream_hourly_posting_counts(spark, *args).collect()}
+    assert sum(second.values()) == 9
+    again = {r[0]: r[1] for r in jobs.stream_hourly_posting_counts(spark, *args).collect()}
+    assert again == second
