@@ -10,6 +10,9 @@ from jobgrid.operators.validation import posting_violations
 from jobgrid.sources.specs import JOB_POSTINGS
 from jobgrid.sources.files import read_raw_table
 
+# A text that is empty or holds only white space (spaces, tabs, line breaks).
+BLANK = r"^\s*$"
+
 def validate_job_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every typing rule broken by the raw postings."""
     return posting_violations(read_raw_table(spark, source_dir, "job_postings"))
@@ -29,7 +32,7 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
     per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    blank = F.col("value").startswith("=") & (F.trim(F.expr("substring(value, 2)")) == "")
+    blank = F.col("value").startswith("=") & F.expr("substring(value, 2)").rlike(BLANK)
     profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
@@ -46,7 +49,7 @@ def _value_key(c: str):
     keep a digest from ever equalling a literal value.
     """
     v = F.col(c).cast("string")
-    digest = (F.length(v) > 64) & (F.trim(v) != "")
+    digest = (F.length(v) > 64) & ~v.rlike(BLANK)
     return F.when(digest, F.concat(F.lit("#"), F.sha2(v, 256))).otherwise(F.concat(F.lit("="), v))
 
 

@@ -505,7 +505,8 @@ _POSTING_COLUMNS = (
 
 COLUMN_NULL_PROFILE = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
-    f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS empties, count(DISTINCT {c}) AS distinct_values "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_full_match({c}, '\\s*')) AS empties, "
+    f"count(DISTINCT {c}) AS distinct_values "
     f"FROM job_postings"
     for c in _POSTING_COLUMNS
 )
