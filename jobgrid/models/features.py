@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobgrid.functions import ANNUAL_FACTORS, annual_salary, label_key, words
 from jobgrid.operators.common import industry_labels, latest_per_key
 from jobgrid.operators.current import version_order
+from jobgrid.plans.postings import US_STATE
 
 
 def current_postings(postings: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def current_postings(postings: DataFrame) -> DataFrame:
 def state_of(location: str = "location"):
     """Two-letter state after the last comma of a location, else NULL."""
     tail = F.trim(F.regexp_extract(location, r",([^,]*)$", 1))
-    return F.when(tail.rlike(r"^[A-Z]{2}$"), tail)
+    return F.when(tail.rlike(US_STATE), tail)
 
 
 def company_industry_sets(company_industries: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _rules() -> list[tuple[str, str, object]]:
         return F.col(c).isNotNull() & ~is_decimal_text(c)
 
     rules = [
-        ("job_id", "job_id", F.col("job_id").isNull() | ~F.col("job_id").rlike("^[0-9]+$")),
+        ("job_id", "job_id", F.col("job_id").isNull() | ~F.col("job_id").rlike(r"\A[0-9]+\z")),
         ("company_id", "company_name", bad_number("company_name")),
     ]
     rules += [("number", c, bad_number(c)) for c in NUMBER_COLUMNS]

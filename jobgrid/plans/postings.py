@@ -18,7 +18,7 @@ from jobgrid.operators.common import company_sizes, count_if, industry_labels, t
 from jobgrid.operators.current import current_versions
 from jobgrid.plans.tables import SourceTables
 
-US_STATE = r"^[A-Z]{2}$"
+US_STATE = r"\A[A-Z]{2}\z"
 
 
 def _annualised(postings: DataFrame) -> DataFrame:
