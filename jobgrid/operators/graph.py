@@ -1,7 +1,8 @@
 """Connected components of an undirected graph held as DataFrames.
 
 Every vertex starts labelled with its own ID and repeatedly takes the
-smallest label among itself and its neighbours, until no label changes.
+smallest label among itself and its neighbours, then the label of its
+label (pointer jumping), until no label changes.
 Each round is one join and one aggregation; the labels are checkpointed
 to the session's reliable checkpoint folder each round, so the lineage
 stays one round long and a lost executor only recomputes that round.
@@ -38,6 +39,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("dst").alias("id"), "component"
         )
         nxt = labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component"))
+        # Pointer jumping: a vertex also takes its label's label, which lies
+        # in the same component and is never larger, halving label chains.
+        jump = nxt.select(F.col("id").alias("component"), F.col("component").alias("via"))
+        nxt = nxt.join(jump, "component", "left").select(
+            "id", F.least("component", F.coalesce("via", "component")).alias("component")
+        )
         nxt = nxt.checkpoint() if can_checkpoint else nxt.cache()
         changed = (
             nxt.alias("n")

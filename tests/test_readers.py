@@ -27,13 +27,15 @@ def test_csv_quoting_newlines_and_nulls(spark, scratch_dir):
         '1,0,"401(k), matched"\n'
         '2,1,"say ""hi""\nthen leave"\n'
         '3,,""\n'
-        '4,\\N,  padded  \n',
+        '4,\\N,  padded  \n'
+        '5,1,"C:\\\\dir\\\\file"\n',
     )
     rows = {r["job_id"]: r for r in load_bronze(spark, scratch_dir, BENEFITS).collect()}
     assert rows["1"]["type"] == "401(k), matched"
     assert rows["2"]["type"] == 'say "hi"\nthen leave'
     assert rows["3"]["inferred"] is None and rows["3"]["type"] == ""
     assert rows["4"]["inferred"] is None and rows["4"]["type"] == "  padded  "
+    assert rows["5"]["type"] == "C:\\\\dir\\\\file"
 
 
 def test_csv_header_is_skipped_not_matched(spark, scratch_dir):
