@@ -70,22 +70,22 @@ s AS (
   FROM employee_counts
 )"""
 
-GD1_CTE = """
-gd1 AS (
+ANALYSIS_CTE = """
+analysis AS (
   SELECT p.title, ci.industry, count(p.job_id) AS total_postings, max(p.max_salary) AS peak_salary,
          avg(p.max_salary) AS avg_max_salary
   FROM p LEFT JOIN ci ON p.company_id = ci.company_id
   GROUP BY p.title, ci.industry
 )"""
 
-GD3_CTE = """
-gd3 AS (
+BY_INDUSTRY_CTE = """
+by_industry AS (
   SELECT ci.industry, count(p.job_id) AS total_offers
   FROM p JOIN ci ON p.company_id = ci.company_id GROUP BY ci.industry
 )"""
 
-GD4_CTE = """
-gd4 AS (
+BY_WORK_TYPE_CTE = """
+by_work_type AS (
   SELECT formatted_work_type, count(job_id) AS job_count FROM p
   WHERE formatted_work_type IS NOT NULL GROUP BY formatted_work_type
 )"""
@@ -144,57 +144,57 @@ SILVER_JOB_INDUSTRIES = (
 
 SILVER_SKILLS = "SELECT job_id, skill_abr FROM job_skills"
 
-FACT_JOB_ANALYSIS_BY_INDUSTRY = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + "SELECT * FROM gd1"
+FACT_JOB_ANALYSIS_BY_INDUSTRY = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + "SELECT * FROM analysis"
 
 FACT_POSTINGS_BY_COMPANY_SIZE = _with(POSTINGS_CTE, COMPANIES_CTE) + """
 SELECT c.company_size, count(p.job_id) AS job_count
 FROM p JOIN c ON p.company_id = c.company_id
 WHERE c.company_size IS NOT NULL GROUP BY c.company_size ORDER BY c.company_size"""
 
-FACT_POSTINGS_BY_INDUSTRY = _with(POSTINGS_CTE, CI_CTE, GD3_CTE) + (
-    "SELECT * FROM gd3 ORDER BY total_offers DESC, industry ASC NULLS LAST"
+FACT_POSTINGS_BY_INDUSTRY = _with(POSTINGS_CTE, CI_CTE, BY_INDUSTRY_CTE) + (
+    "SELECT * FROM by_industry ORDER BY total_offers DESC, industry ASC NULLS LAST"
 )
 
-FACT_POSTINGS_BY_WORK_TYPE = _with(POSTINGS_CTE, GD4_CTE) + (
-    "SELECT * FROM gd4 ORDER BY job_count DESC, formatted_work_type"
+FACT_POSTINGS_BY_WORK_TYPE = _with(POSTINGS_CTE, BY_WORK_TYPE_CTE) + (
+    "SELECT * FROM by_work_type ORDER BY job_count DESC, formatted_work_type"
 )
 
 REPORT_COMPANY_SIZES = FACT_POSTINGS_BY_COMPANY_SIZE
 
-REPORT_TOP_INDUSTRIES = _with(POSTINGS_CTE, CI_CTE, GD3_CTE) + (
-    "SELECT * FROM gd3 ORDER BY total_offers DESC, industry ASC NULLS LAST LIMIT 20"
+REPORT_TOP_INDUSTRIES = _with(POSTINGS_CTE, CI_CTE, BY_INDUSTRY_CTE) + (
+    "SELECT * FROM by_industry ORDER BY total_offers DESC, industry ASC NULLS LAST LIMIT 20"
 )
 
 REPORT_WORK_TYPES = FACT_POSTINGS_BY_WORK_TYPE
 
-REPORT_INDUSTRY_LIST = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + (
-    "SELECT DISTINCT industry FROM gd1 WHERE industry IS NOT NULL ORDER BY industry"
+REPORT_INDUSTRY_LIST = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + (
+    "SELECT DISTINCT industry FROM analysis WHERE industry IS NOT NULL ORDER BY industry"
 )
 
-REPORT_INDUSTRY_DETAIL = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + f"""
-SELECT title, total_postings, peak_salary, avg_max_salary FROM gd1 WHERE industry = {HOSPITALS}"""
+REPORT_INDUSTRY_DETAIL = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + f"""
+SELECT title, total_postings, peak_salary, avg_max_salary FROM analysis WHERE industry = {HOSPITALS}"""
 
-REPORT_TOP_TITLES = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + f"""
-SELECT title, total_postings, peak_salary, avg_max_salary FROM gd1 WHERE industry = {HOSPITALS}
+REPORT_TOP_TITLES = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + f"""
+SELECT title, total_postings, peak_salary, avg_max_salary FROM analysis WHERE industry = {HOSPITALS}
 ORDER BY total_postings DESC, title ASC NULLS LAST LIMIT 10"""
 
-REPORT_TOP_SALARIES = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + f"""
-SELECT title, total_postings, peak_salary, avg_max_salary FROM gd1
+REPORT_TOP_SALARIES = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + f"""
+SELECT title, total_postings, peak_salary, avg_max_salary FROM analysis
 WHERE industry = {HOSPITALS} AND peak_salary IS NOT NULL
 ORDER BY peak_salary DESC, title ASC NULLS LAST LIMIT 10"""
 
-REPORT_TOP_TITLES_ALL = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + """
+REPORT_TOP_TITLES_ALL = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + """
 SELECT industry, CAST(rank AS INTEGER) AS rank, title, total_postings, peak_salary, avg_max_salary FROM (
   SELECT *, row_number() OVER (PARTITION BY industry ORDER BY total_postings DESC, title ASC NULLS LAST) AS rank
-  FROM gd1 WHERE industry IS NOT NULL) WHERE rank <= 10"""
+  FROM analysis WHERE industry IS NOT NULL) WHERE rank <= 10"""
 
-REPORT_TOP_SALARIES_ALL = _with(POSTINGS_CTE, CI_CTE, GD1_CTE) + """
+REPORT_TOP_SALARIES_ALL = _with(POSTINGS_CTE, CI_CTE, ANALYSIS_CTE) + """
 SELECT industry, CAST(rank AS INTEGER) AS rank, title, total_postings, peak_salary, avg_max_salary FROM (
   SELECT *, row_number() OVER (PARTITION BY industry ORDER BY peak_salary DESC, title ASC NULLS LAST) AS rank
-  FROM gd1 WHERE industry IS NOT NULL AND peak_salary IS NOT NULL) WHERE rank <= 10"""
+  FROM analysis WHERE industry IS NOT NULL AND peak_salary IS NOT NULL) WHERE rank <= 10"""
 
-REPORT_WORK_TYPE_SHARE = _with(POSTINGS_CTE, GD4_CTE) + """
-SELECT formatted_work_type, job_count, job_count / sum(job_count) OVER () AS share FROM gd4"""
+REPORT_WORK_TYPE_SHARE = _with(POSTINGS_CTE, BY_WORK_TYPE_CTE) + """
+SELECT formatted_work_type, job_count, job_count / sum(job_count) OVER () AS share FROM by_work_type"""
 
 TOP_COMPANIES_BY_POSTINGS = _with(POSTINGS_CTE, COMPANIES_CTE) + """
 SELECT t.company_id, n.name, t.job_count FROM (
@@ -542,7 +542,7 @@ js AS (SELECT DISTINCT job_id, upper(trim(skill_abr)) AS skill FROM job_skills)
 SELECT m.month, js.skill, count(DISTINCT js.job_id) AS jobs FROM js JOIN m ON js.job_id = m.job_id GROUP BY 1, 2"""
 
 # Query name -> statement, for every job stated here.
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_STATEMENTS: dict[str, str] = {
     "silver_job_postings": SILVER_JOB_POSTINGS,
     "silver_companies": SILVER_COMPANIES,
     "silver_benefits": SILVER_BENEFITS,

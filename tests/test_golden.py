@@ -57,7 +57,7 @@ def test_fact_job_analysis_by_industry(spark):
         ("NURSE", "CHILDREN'S HEALTH", 2, 70000, 43341.0),
         ("NURSE", None, 2, 50000, 50000.0),
         ("", None, 1, 1000, 1000.0),
-    ], "GD1")
+    ], "analysis fact")
 
 
 def test_fact_postings_by_company_size(spark):

@@ -19,9 +19,9 @@ def test_build_rerun_and_full_refresh(spark, scratch_dir):
     assert first[("bronze", "companies")] == 3 and first[("silver", "skills")] == 2
     assert first[("gold", "fact_postings_by_work_type")] == 2
     assert first[("gold", "fact_postings_by_company_size")] == 2
-    # GD3: job 1 -> SOFTWARE and RETAIL; job 2 -> NULL label.
-    gd3 = {r["industry"]: r["total_offers"] for r in spark.table("t1_gold.fact_postings_by_industry").collect()}
-    assert gd3 == {"SOFTWARE": 1, "RETAIL ": 1, None: 1}
+    # Postings by industry: job 1 -> SOFTWARE and RETAIL; job 2 -> NULL label.
+    by_industry = {r["industry"]: r["total_offers"] for r in spark.table("t1_gold.fact_postings_by_industry").collect()}
+    assert by_industry == {"SOFTWARE": 1, "RETAIL ": 1, None: 1}
 
     # Rerun with nothing new changes nothing.
     assert counts(refresh_all_layers(spark, landing, f"{scratch_dir}/wh", prefix="t1")) == first
