@@ -46,3 +46,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert F is not None
+
+
+def test_no_job_plans_a_cross_product_or_python(spark, sf0001):
+    """Every job over a data set plans without pairing all rows or calling Python."""
+    import inspect
+
+    from jobgrid.plans import approx, companies, graphs, postings, quality, skills, text, warehouse
+
+    checked = 0
+    for module in (approx, companies, graphs, postings, quality, skills, text, warehouse):
+        for name, fn in vars(module).items():
+            if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] != ["spark", "source_dir"]:
+                continue
+            text_plan = plan(fn(spark, sf0001))
+            for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF", "EvalPython"):
+                assert bad not in text_plan, (name, bad)
+            checked += 1
+    assert checked >= 60
