@@ -63,16 +63,19 @@ def recommend_skills(
     rules: DataFrame,
     k: int = 3,
     min_confidence: float = 0.0,
-    popular: int = 10,
     prior_weight: float = 50.0,
 ) -> DataFrame:
     """Top ``k`` missing skills per posting: ``(job_id, rank, skill, score)``.
 
-    Candidates are the consequents of the posting's rules plus the
-    ``popular`` most requested skills overall (whose score falls back to
-    the smoothed prior when no rule links them).
+    Candidates are the consequents of the posting's rules plus the most
+    requested skills overall, whose score falls back to the smoothed prior
+    when no rule links them.  Without a rule the score orders skills by
+    popularity, so the ``k`` plus (most skills on one posting) most
+    popular skills are enough for every posting to find its best ``k``.
     """
     stats = skill_stats(job_skills)
+    widest = job_skills.groupBy("job_id").count().agg(F.max("count")).first()[0] or 0
+    popular = k + int(widest)
     top = [r[0] for r in stats.orderBy(F.desc("skill_jobs"), F.asc("skill")).limit(popular).collect()]
     have = job_skills.select("job_id", F.col("skill").alias("antecedent"))
     from_rules = have.join(rules, "antecedent").select("job_id", "antecedent", "consequent", "confidence")
