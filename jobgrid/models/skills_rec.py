@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgrid.operators.common import top_k_per_group
+from jobgrid.operators.common import materialize, top_k_per_group
 from jobgrid.plans.skills import job_skill_pairs
 from jobgrid.plans.tables import SourceTables
 
@@ -101,5 +101,5 @@ def skill_recommendation(spark: SparkSession, source_dir: str, k: int = 3) -> Da
     """Skill suggestions for every posting that lists at least one skill."""
     t = SourceTables(spark, source_dir)
     known = t.postings().select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    js = job_skill_pairs(t.skills()).join(known, "job_id", "left_semi")
+    js = materialize(job_skill_pairs(t.skills()).join(known, "job_id", "left_semi"))
     return recommend_skills(js, skill_rules(js), k)
