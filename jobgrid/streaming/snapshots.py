@@ -8,7 +8,9 @@ deltas after it and reduces them with the same merge function.  Writing a
 batch therefore costs the batch's size, not the table's, and replaying a
 batch after a crash overwrites its own delta with identical rows, so the
 table is exactly-once although ``foreachBatch`` is at-least-once.  A
-folder counts only once its ``_SUCCESS`` marker exists.
+folder counts only once its ``_SUCCESS`` marker exists.  Folders a table
+object wrote itself are removed once a newer base covers them, so a
+long-running stream keeps a bounded number of folders.
 
 The merge function must pick one row per key from any collection of
 candidate rows, independently of their order: a maximum under a fixed
@@ -33,6 +35,8 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.merge = merge
         self.compact_every = compact_every
+        # Folders this instance wrote; only these are ever removed, once folded into a newer base.
+        self._written: list[tuple[str, int]] = []
 
     # -- folder bookkeeping -------------------------------------------------
     def _complete(self, spark: SparkSession, sub: str, prefix: str) -> list[int]:
@@ -58,9 +62,28 @@ class KeyedTable:
         spark = batch.sparkSession
         rows = batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
         self.merge(rows).write.mode("overwrite").parquet(f"{self.path}/delta/b={batch_id}")
-        if (batch_id + 1) % self.compact_every == 0:
+        self._written.append(("delta/b=", batch_id))
+        compact = (batch_id + 1) % self.compact_every == 0
+        if compact and batch_id not in self._complete(spark, "base", "v="):
+            # A replayed batch finds its base already complete and leaves it as is.
             folded = self.read(spark, upto=batch_id, base_below=batch_id)
             folded.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+            self._written.append(("base/v=", batch_id))
+            self._drop_folded(spark, batch_id)
+
+    def _drop_folded(self, spark: SparkSession, base: int) -> None:
+        """Remove folders written by this instance that base ``base`` now covers."""
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        keep = []
+        for prefix, n in self._written:
+            covered = (prefix == "delta/b=" and n <= base) or (prefix == "base/v=" and n < base)
+            if covered:
+                folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{prefix}{n}")
+                folder.getFileSystem(conf).delete(folder, True)
+            else:
+                keep.append((prefix, n))
+        self._written = keep
 
     def next_batch_id(self, spark: SparkSession) -> int:
         done = self.batches(spark)

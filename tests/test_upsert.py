@@ -48,4 +48,7 @@ def test_keyed_table_compaction_and_replay(spark, scratch_dir):
     table.write_batch(spark.createDataFrame(batches[3], "k string, n bigint"), 3)  # a replayed batch
     got = {r["k"]: r["n"] for r in table.read(spark).collect()}
     assert got == {"a": 9, "b": 7, "c": 5, None: 3}
-    assert {r["k"]: r["n"] for r in table.read(spark, upto=1).collect()} == {"a": 2, "b": 1, None: 1}
+    import os
+
+    assert sorted(os.listdir(f"{scratch_dir}/counts/delta")) == ["b=3", "b=4"]
+    assert sorted(os.listdir(f"{scratch_dir}/counts/base")) == ["v=3"]
