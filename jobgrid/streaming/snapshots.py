@@ -86,8 +86,9 @@ class KeyedTable:
         self._written = keep
 
     def next_batch_id(self, spark: SparkSession) -> int:
-        done = self.batches(spark)
-        return (done[-1] + 1) if done else 0
+        """One past the newest batch recorded in a delta or folded into a base."""
+        done = self.batches(spark) + self._complete(spark, "base", "v=")
+        return (max(done) + 1) if done else 0
 
     # -- reading --------------------------------------------------------------
     def read(self, spark: SparkSession, upto: int | None = None, base_below: int | None = None) -> DataFrame | None:

@@ -52,3 +52,13 @@ def test_keyed_table_compaction_and_replay(spark, scratch_dir):
 
     assert sorted(os.listdir(f"{scratch_dir}/counts/delta")) == ["b=3", "b=4"]
     assert sorted(os.listdir(f"{scratch_dir}/counts/base")) == ["v=3"]
+
+
+def test_batch_numbers_continue_after_folding(spark, scratch_dir):
+    from jobgrid.streaming.snapshots import KeyedTable, latest_batch_per_key
+
+    table = KeyedTable(f"{scratch_dir}/t", latest_batch_per_key(["k"]), compact_every=2)
+    for n in range(5):
+        table.write_batch(spark.createDataFrame([("k", n)], "k string, n bigint"), table.next_batch_id(spark))
+    assert table.next_batch_id(spark) == 5
+    assert [tuple(r) for r in table.read(spark).select("k", "n").collect()] == [("k", 4)]
