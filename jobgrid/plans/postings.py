@@ -60,7 +60,7 @@ def postings_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         p.groupBy(month_start("listed_time").alias("month"))
         .agg(F.count("job_id").alias("postings"), F.countDistinct("job_id").alias("distinct_jobs"))
-        .orderBy("month")
+        .orderBy(F.asc_nulls_last("month"))
     )
 
 
