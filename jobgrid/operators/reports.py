@@ -24,10 +24,11 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, rank
 def share_of_total(df: DataFrame, metric: str, share_col: str = "share") -> DataFrame:
     """Each row's share of the metric's total, NULL when the total is 0.
 
-    Runs a global window, so apply it to already aggregated rows only.
+    The total is a scalar subquery (a partial then final sum), so the rows
+    themselves stay partitioned as they are; nothing gathers them in one task.
     """
-    total = F.sum(metric).over(Window.partitionBy())
-    return df.withColumn(share_col, F.try_divide(F.col(metric).cast("double"), total))
+    total = df.select(F.sum(metric)).scalar()
+    return df.withColumn(share_col, F.try_divide(F.col(metric).cast("double"), total.cast("double")))
 
 
 def report_company_sizes(fact_by_size: DataFrame) -> DataFrame:

@@ -75,9 +75,9 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
 def skill_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many postings request both skills of a pair, and that as a share of postings."""
     skills = SourceTables(spark, source_dir).skills()
-    total = skills.where(F.col("job_id").isNotNull()).select(F.countDistinct("job_id")).first()[0]
+    total = skills.where(F.col("job_id").isNotNull()).select(F.countDistinct("job_id")).scalar()
     return skill_pairs(skills).withColumn(
-        "support", F.try_divide(F.col("jobs").cast("double"), F.lit(float(total or 0)))
+        "support", F.try_divide(F.col("jobs").cast("double"), total.cast("double"))
     )
 
 
@@ -132,7 +132,7 @@ def postings_by_job_industry_id(spark: SparkSession, source_dir: str) -> DataFra
     """Distinct known postings per posting-level industry code, and their share."""
     t = SourceTables(spark, source_dir)
     postings = t.postings().select("job_id").where(F.col("job_id").isNotNull())
-    total = postings.select(F.countDistinct("job_id")).first()[0]
+    total = postings.select(F.countDistinct("job_id")).scalar()
     known = postings.select(to_integer("job_id").alias("job_num")).distinct()
     codes = t.job_industries().select(
         to_integer("job_id").alias("job_num"), to_integer("industry_id").alias("industry_id")
@@ -141,7 +141,7 @@ def postings_by_job_industry_id(spark: SparkSession, source_dir: str) -> DataFra
         codes.join(known, "job_num", "left_semi")
         .groupBy("industry_id")
         .agg(F.countDistinct("job_num").alias("jobs"))
-        .withColumn("share", F.try_divide(F.col("jobs").cast("double"), F.lit(float(total or 0))))
+        .withColumn("share", F.try_divide(F.col("jobs").cast("double"), total.cast("double")))
     )
 
 
