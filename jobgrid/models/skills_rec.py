@@ -47,9 +47,9 @@ def skill_rules(job_skills: DataFrame, min_jobs: int = 2, prior_weight: float =
 
 def skill_stats(job_skills: DataFrame) -> DataFrame:
     """``(skill, skill_jobs, share)``: postings per skill and their share of all postings."""
-    total = job_skills.select("job_id").distinct().count()
+    total = job_skills.select(F.countDistinct("job_id")).scalar()
     return job_skills.groupBy("skill").agg(F.count("*").alias("skill_jobs")).withColumn(
-        "share", F.col("skill_jobs") / F.lit(float(max(total, 1)))
+        "share", F.col("skill_jobs").cast("double") / total.cast("double")
     )
 
 
