@@ -44,3 +44,38 @@ def test_shared_subset_edges_connect_like_pairs(spark):
     star = [(r["src"], r["dst"]) for r in shared_subset_edges(df, "o", "s", 3).collect()]
     pairs = [(a, b) for a in items for b in items if a < b and len(items[a] & items[b]) >= 3]
     assert union_find(list(items), star) == union_find(list(items), pairs)
+
+
+def test_cluster_jobs_match_union_find_on_test_tables(spark, sf001):
+    import itertools
+
+    import pyarrow.parquet as pq
+
+    from jobgrid.plans.graphs import company_speciality_components, skill_cooccurrence_components
+
+    specs = pq.read_table(f"{sf001}/company_specialities.parquet").to_pylist()
+    items: dict = {}
+    for r in specs:
+        if r["speciality"] is not None:
+            items.setdefault(int(r["company_id"]), set()).add(r["speciality"].strip(" ").upper())
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(items), 2) if len(items[a] & items[b]) >= 3]
+    expected = union_find(list(items), pairs)
+    got = company_speciality_components(spark, sf001).collect()
+    assert {r["company_id"]: r["component"] for r in got} == expected
+    sizes = {}
+    for c in expected.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    assert all(r["component_size"] == sizes[r["component"]] for r in got)
+
+    skills = pq.read_table(f"{sf001}/job_skills.parquet").to_pylist()
+    per_job: dict = {}
+    for r in skills:
+        per_job.setdefault(r["job_id"], set()).add(r["skill_abr"].strip(" ").upper())
+    counts: dict = {}
+    for s in per_job.values():
+        for a, b in itertools.combinations(sorted(s), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    nodes = sorted({s for v in per_job.values() for s in v})
+    expected = union_find(nodes, [p for p, n in counts.items() if n >= 20])
+    got = {r["skill"]: r["component"] for r in skill_cooccurrence_components(spark, sf001).collect()}
+    assert got == expected
