@@ -38,30 +38,38 @@ def text_rows(postings: DataFrame) -> DataFrame:
 REG_GRID = (0.01, 0.1, 1.0)
 
 
-def work_type_pipeline(num_features: int = 1 << 13, reg_param: float = 0.01) -> Pipeline:
+def work_type_pipeline(num_features: int = 1 << 12, reg_param: float = 0.01) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="formatted_work_type", outputCol="label", handleInvalid="skip"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=30),
+            LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=reg_param, maxIter=20),
         ]
     )
 
 
 def fit_work_type_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit on labelled rows, choosing the regularisation on a 75/25 split."""
-    pipeline = work_type_pipeline()
-    lr = pipeline.getStages()[-1]
+    """Fit on labelled rows, choosing the regularisation on a 75/25 split.
+
+    Term weights are fitted once and the weighted vectors stored, so the
+    parameter search only repeats the regression.
+    """
+    stages = work_type_pipeline().getStages()
+    featurize = Pipeline(stages=stages[:-1]).fit(rows.where(F.col("formatted_work_type").isNotNull()))
+    vectors = materialize(
+        featurize.transform(rows.where(F.col("formatted_work_type").isNotNull())).select("label", "features")
+    )
+    lr = stages[-1]
     search = TrainValidationSplit(
-        estimator=pipeline,
+        estimator=lr,
         estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build(),
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
         trainRatio=0.75,
         seed=seed,
         parallelism=len(REG_GRID),
     )
-    return search.fit(rows.where(F.col("formatted_work_type").isNotNull())).bestModel
+    return PipelineModel(stages=featurize.stages + [search.fit(vectors).bestModel])
 
 
 def predict_work_type(model: PipelineModel, rows: DataFrame) -> DataFrame:
