@@ -57,19 +57,25 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 
 def fit_salary_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit the pipeline, choosing the ridge strength on a 75/25 split of ``rows``."""
-    pipeline = salary_pipeline()
-    lr = pipeline.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build()
+    """Fit the pipeline, choosing the ridge strength on a 75/25 split of ``rows``.
+
+    Features are built once and stored, so the search only repeats the
+    regression.
+    """
+    train = training_rows(rows)
+    stages = salary_pipeline().getStages()
+    featurize = Pipeline(stages=stages[:-1]).fit(train)
+    vectors = materialize(featurize.transform(train).select("log_salary", "features"))
+    lr = stages[-1]
     search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
+        estimator=lr,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_GRID)).build(),
         evaluator=RegressionEvaluator(labelCol="log_salary", metricName="rmse"),
         trainRatio=0.75,
         seed=seed,
         parallelism=len(REG_GRID),
     )
-    return search.fit(training_rows(rows)).bestModel
+    return PipelineModel(stages=featurize.stages + [search.fit(vectors).bestModel])
 
 
 def predict_salary(model: PipelineModel, rows: DataFrame) -> DataFrame:
