@@ -50,3 +50,15 @@ def test_reports_read_cached_gold_tables(spark, scratch_dir):
     assert [tuple(r) for r in reports["report_work_types"].collect()] == [("Full-time", 1), ("Part-time", 1)]
     assert [r[0] for r in reports["report_top_titles"].collect()] == ["DATA ENGINEER "]
     assert [r[0] for r in reports["report_industry_list"].collect()] == ["RETAIL ", "SOFTWARE"]
+
+
+def test_a_failed_layer_stops_the_later_ones(spark, scratch_dir):
+    import pytest
+
+    landing = f"{scratch_dir}/landing"
+    # A made-up posting whose salary is not a number.
+    write_sources(landing, FIRST + [{"job_id": "9", "max_salary": "lots"}])
+    with pytest.raises(Exception):
+        refresh_all_layers(spark, landing, f"{scratch_dir}/wh", prefix="t3")
+    assert not spark.catalog.tableExists("t3_silver.job_postings")
+    assert not spark.catalog.tableExists("t3_gold.fact_job_analysis_by_industry")
