@@ -75,7 +75,9 @@ def title_skill_rows(postings: DataFrame, skills: DataFrame) -> DataFrame:
         .select(
             "title",
             "postings",
-            F.coalesce(words("title"), F.array().cast("array<string>")).alias("title_words"),
+            F.filter(
+                F.coalesce(words("title"), F.array().cast("array<string>")), lambda w: ~w.rlike(r"\A[0-9]+\z")
+            ).alias("title_words"),
             F.coalesce(F.transform("skills", lambda s: s["skill"]), F.array().cast("array<string>")).alias("skill_list"),
         )
     )

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.models.features import title_skill_rows
-from jobgrid.operators.common import materialize
+from jobgrid.operators.common import materialize, top_k_per_group
 from jobgrid.plans.tables import SourceTables
 
 
-# Seniority and grade words, dropped so that e.g. a senior and a junior
-# nurse fall into the same role family.
+# Words that say nothing about the role, dropped so that e.g. a senior and a
+# junior nurse, or a remote and an on-site one, fall into the same family:
+# seniority and grade words, then work-arrangement words left by title tags.
 SENIORITY_WORDS = ["senior", "sr", "junior", "jr", "lead", "principal", "staff", "entry", "level", "i", "ii", "iii", "iv"]
+ARRANGEMENT_WORDS = ["remote", "hybrid", "onsite", "temporary", "contract", "bilingual", "spanish", "night", "nights",
+                     "shift", "weekend", "weekends", "days", "hr"]
 
 
 # Weight of the skill profile against the title words (each of unit length).
@@ -32,7 +35,7 @@ SKILL_WEIGHT = 0.5
 def title_pipeline(k: int, seed: int = 7) -> Pipeline:
     return Pipeline(
         stages=[
-            StopWordsRemover(inputCol="title_words", outputCol="role_words", stopWords=SENIORITY_WORDS),
+            StopWordsRemover(inputCol="title_words", outputCol="role_words", stopWords=SENIORITY_WORDS + ARRANGEMENT_WORDS),
             HashingTF(inputCol="role_words", outputCol="word_vec", numFeatures=1 << 12, binary=True),
             HashingTF(inputCol="skill_list", outputCol="skill_vec", numFeatures=1 << 8, binary=True),
             Normalizer(inputCol="word_vec", outputCol="word_unit", p=2.0),
@@ -49,10 +52,27 @@ def fit_title_clusters(rows: DataFrame, k: int = 12, seed: int = 7) -> PipelineM
 
 
 def title_clusters(spark: SparkSession, source_dir: str, k: int = 12, seed: int = 7) -> DataFrame:
-    """``(title, cluster, postings, cluster_titles)`` for every cleaned title."""
+    """``(title, cluster, family, postings, cluster_titles)`` for every cleaned title.
+
+    ``family`` names the cluster by its most posted role word.
+    """
     t = SourceTables(spark, source_dir)
     rows = materialize(title_skill_rows(t.postings(), t.skills()))
     model = fit_title_clusters(rows, k, seed)
-    assigned = model.transform(rows).select("title", F.col("cluster").cast("int").alias("cluster"), "postings")
+    assigned = model.transform(rows).select(
+        "title", F.col("cluster").cast("int").alias("cluster"), "postings", "role_words"
+    )
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_titles"))
-    return assigned.join(sizes, "cluster").select("title", "cluster", "postings", "cluster_titles")
+    word_weight = (
+        assigned.select("cluster", "postings", F.explode("role_words").alias("word"))
+        .groupBy("cluster", "word")
+        .agg(F.sum("postings").alias("weight"))
+    )
+    family = top_k_per_group(word_weight, ["cluster"], [F.desc("weight"), F.asc("word")], 1).select(
+        "cluster", F.upper("word").alias("family")
+    )
+    return (
+        assigned.join(sizes, "cluster")
+        .join(family, "cluster", "left")
+        .select("title", "cluster", "family", "postings", "cluster_titles")
+    )
