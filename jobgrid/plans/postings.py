@@ -128,19 +128,12 @@ def salary_median_by_industry(spark: SparkSession, source_dir: str) -> DataFrame
         .agg(F.count("*").alias("w"))
     )
     joined = weights.join(industry_labels(t.company_industries()), "company_id", "left")
-    salaries = joined.where(F.col("max_salary").isNotNull())
-    per_value = salaries.groupBy("industry", "max_salary").agg(F.sum("w").alias("w"))
-    medians = per_value.groupBy("industry").agg(
-        F.sum("w").cast("long").alias("n"),
+    per_value = joined.groupBy("industry", "max_salary").agg(F.sum("w").alias("w"))
+    known = F.col("max_salary").isNotNull()
+    return per_value.groupBy("industry").agg(
+        F.coalesce(F.sum(F.when(known, F.col("w"))), F.lit(0)).cast("long").alias("n"),
         F.expr("percentile(max_salary, 0.5, w)").alias("median_max_salary"),
     )
-    industries = joined.select("industry").distinct()
-    on = industries["industry"].eqNullSafe(medians["industry"])
-    return industries.join(medians, on, "left").select(
-        industries["industry"],
-        F.coalesce(medians["n"], F.lit(0)).cast("long").alias("n"),
-        medians["median_max_salary"],
-    )
 
 
 def postings_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
