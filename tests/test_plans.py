@@ -67,3 +67,11 @@ def test_no_job_plans_a_cross_product_or_python(spark, sf0001):
                 assert bad not in text_plan, (name, bad)
             checked += 1
     assert checked >= 60
+
+
+def test_gold_facts_aggregate_postings_before_joining(spark, sf001):
+    """Postings reach the company join already aggregated per company."""
+    for build in (warehouse.fact_job_analysis_by_industry, warehouse.fact_postings_by_industry):
+        lines = plan(build(spark, sf001)).splitlines()
+        join = next(i for i, line in enumerate(lines) if "Join" in line)
+        assert any("HashAggregate" in line for line in lines[join + 1:]), build.__name__
