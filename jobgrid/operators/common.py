@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobgrid.functions import label_key, to_integer
@@ -53,13 +55,30 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= k)
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, which all executors share.
+
+    Where none is set (``spark.checkpoint.dir``), one is placed in the
+    warehouse, which is shared as well.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return context.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
+    """Compute ``df`` once for several consumers, in the checkpoint folder.
 
-    Writes it to the session's reliable checkpoint folder when one is set
-    (the lineage is cut and the rows survive a lost executor); otherwise
-    keeps it in memory and on disk.
+    The lineage is cut, and the rows survive a lost executor.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, as a Parquet table, so that readers scan only the columns they use."""
+    spark = df.sparkSession
+    path = f"{checkpoint_folder(spark)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobgrid.operators.common import materialize
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` with ``component`` the smallest ID of the vertex's component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of
     the same type.  Edges to unknown vertices are ignored.
     """
-    spark = vertices.sparkSession
-    can_checkpoint = spark.sparkContext.getCheckpointDir() is not None
     ids = vertices.select("id").distinct()
     links = (
         edges.select("src", "dst")
@@ -31,10 +31,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     )
-    if can_checkpoint:
-        links = links.checkpoint()
+    links = materialize(links)
     labels = ids.select("id", F.col("id").alias("component"))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offers = links.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "component"
         )
@@ -45,7 +45,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         nxt = nxt.join(jump, "component", "left").select(
             "id", F.least("component", F.coalesce("via", "component")).alias("component")
         )
-        nxt = nxt.checkpoint() if can_checkpoint else nxt.cache()
+        nxt = materialize(nxt)
         changed = (
             nxt.alias("n")
             .join(labels.alias("o"), "id")
@@ -54,8 +54,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .count()
         )
         labels = nxt
-        if changed == 0:
-            break
     return labels
 
 
