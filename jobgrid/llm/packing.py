@@ -21,25 +21,42 @@ from pyspark.sql import functions as F
 _CLOSING = ".,;:!?"
 _SEGMENT_CHARS = 1 << 20
 
+#: How byte-level vocabularies write bytes: printable ones as they are, the others from character 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class WordTokenizer:
     """Token IDs of whole texts, encoding each distinct word once.
 
     For vocabularies that drop white space and never merge across it, the
-    IDs of a text are those of its words in order.  Words are kept up to
+    IDs of a text are those of its words in order.  Words of Latin letters
+    skip the steps that leave them as they are.  Words are kept up to
     ``kept_words``, then forgotten, so memory is bounded.
     """
 
-    def __init__(self, tokenizer_file: str, kept_words: int = 400_000):
+    def __init__(self, tokenizer_file: str, kept_words: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer, self.kept_words = Tokenizer.from_file(tokenizer_file), kept_words
+        self.model = self.tokenizer.model
         self.ids: dict[str, bytes] = {"": b""}
 
     def _encode(self, words: list[str]) -> None:
-        encodings = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encodings))
+        other = []
+        for word in words:
+            # Lower-casing these letters changes neither their number nor their composition.
+            if word.isascii() and word.isalpha():
+                written = word.lower()
+            elif word.isalpha() and max(word) < "\u0250" and "\u0130" not in word:
+                written = word.lower().encode().decode("latin-1").translate(_BYTE_NAMES)
+            else:
+                other.append(word)
+                continue
+            self.ids[word] = b"".join([p.id.to_bytes(4, "little") for p in self.model.tokenize(written)])
+        encodings = self.tokenizer.encode_batch(other, add_special_tokens=False)
+        self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(other, encodings))
 
     def _learn(self, words: set[str]) -> None:
         """Adds words; one that ends in punctuation after a letter or digit joins the IDs of its two parts."""
@@ -49,7 +66,7 @@ class WordTokenizer:
             if core and core != word and core[-1].isalnum():
                 cut[word] = core, word[len(core) :]
         parts = {p for pair in cut.values() for p in pair} | (words - cut.keys())
-        self._encode(list(parts - self.ids.keys()))
+        self._encode([p for p in parts if p not in self.ids])
         self.ids.update((word, self.ids[core] + self.ids[rest]) for word, (core, rest) in cut.items())
 
     def encode(self, text: str) -> bytes:
@@ -59,7 +76,7 @@ class WordTokenizer:
             end = text.find(" ", start + _SEGMENT_CHARS)
             end = len(text) if end < 0 else end
             words = text[start:end].replace("\n", " ").split(" ")
-            missing = set(words) - self.ids.keys()
+            missing = {w for w in words if w not in self.ids}
             if len(self.ids) + len(missing) > self.kept_words:
                 self.ids, missing = {"": b""}, set(words)
             self._learn(missing)

@@ -16,6 +16,7 @@ TEXTS = [
     "  two  spaces\n\nand\ttabs here   end. ",
     "İstanbul ΣΑΣ J̌ é ́x 한국어 漢字 １２ 3.14 a_b-c...",
     "a<|endoftext|>b <|startoftext|> x1f\x1fy",
+    "".join(chr(c) + ("" if c % 7 else " ") for c in range(0x20, 0x2FF)) + " STRAßE Ça Ŀa ŉ ǅ",
     "word," * 3000 + " tail: " + "long " * 9000,
 ]
 
