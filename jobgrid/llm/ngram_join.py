@@ -9,10 +9,8 @@ its own size band and of the next.  Parts in which a set holds nothing
 give no signature; a set with two or more of these is cut again in
 another way, and so is every set that agreed with it in such parts only.
 
-Identical sets count once.  Sets that share a signature are first
-compared with one of them only, then, where they are still apart, with
-more, so a large group of near copies is linked without comparing all its
-pairs, and no link between two groups is missed.
+Identical sets count once, and ``grouping`` decides which sets that share a
+signature are compared in full.
 """
 
 from __future__ import annotations
@@ -22,12 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobgrid.llm.grouping import linked_groups, shared_signatures
 from jobgrid.llm.textbytes import mixed, span_hashes, text_slices, word_spans
 from jobgrid.operators.common import stored
-from jobgrid.operators.graph import connected_components
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _KEPT_PRINTS = 1_000_000
@@ -168,36 +166,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts = documents.select("doc_id", "text")
     described = stored(_described(texts, words))
     distinct = described.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n"))
-    sharing = Window.partitionBy("signature")
-    shared = (
-        _signed_sets(texts, words, percent)
-        .withColumns({"first": F.min("print").over(sharing), "last": F.max("print").over(sharing)})
-        .where(F.col("first") != F.col("last"))
-        .select("signature", "print")
-    )
+    shared = shared_signatures(_signed_sets(texts, words, percent), "print")
     members = stored(shared.join(distinct, "print").select("signature", "id", "n").distinct())
     involved = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(_sets(texts.join(involved, "doc_id").dropDuplicates(["doc_id"]), words))
-
-    near = members.withColumn("pivot", F.min("id").over(sharing)).where(F.col("pivot") != F.col("id"))
-    stars = stored(near.groupBy(F.col("pivot").alias("src"), F.col("id").alias("dst")).agg(F.count("*").alias("agreed")))
-    # First the one document that each agrees with most, then all that come first under a signature.
-    best = stars.groupBy("dst").agg(F.max_by("src", F.struct("agreed", -F.col("src"))).alias("src"))
-    links = stored(_links(best.select("src", "dst"), sets, percent))
-    groups = connected_components(involved.withColumnRenamed("doc_id", "id"), links)
-    links = links.unionByName(stored(_links(_apart(stars.select("src", "dst"), groups), sets, percent)))
-    groups = connected_components(involved.withColumnRenamed("doc_id", "id"), links)
-    # What shares a signature and is still apart is compared pair by pair.
-    grouped = members.join(groups, "id")
-    split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(grouped.join(split.select("signature"), "signature"))
-    one, other = (rest.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "component"))) for side in ("a", "b"))
-    fits = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
-    pairs = one.join(other, "signature").where((F.col("a_component") < F.col("b_component")) & fits)
-    untried = pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct()
-    links = links.unionByName(stored(_links(untried, sets, percent)))
-    groups = connected_components(involved.withColumnRenamed("doc_id", "id"), links)
-
+    groups = linked_groups(
+        members,
+        lambda pairs: _links(pairs, sets, percent),
+        lambda a, b: (a * 100 >= b * percent) & (b * 100 >= a * percent),
+    )
     component = F.coalesce("component", "id", "doc_id")
     return (
         described.join(distinct.select("print", "id"), "print", "left")
@@ -206,12 +183,6 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups."""
-    src, dst = (groups.select(F.col("id").alias(side), F.col("component").alias(f"{side}_component")) for side in ("src", "dst"))
-    return pairs.join(src, "src").join(dst, "dst").where("src_component != dst_component").select("src", "dst")
-
-
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return similar_groups(spark.read.parquet(f"{source_dir}/documents.parquet"), words=4, percent=85)
