@@ -83,3 +83,10 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SP
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     return low, starts, ends
+
+
+def rolling_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each length the 64-bit hash of every stretch of that many bytes."""
+    powers, inverse = _powers(1 << max(len(data), SLICE_BYTES).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * powers[: len(data)], dtype=np.uint64)])
+    return [mixed((sums[n:] - sums[:-n]) * inverse[: len(sums) - n]) for n in lengths]

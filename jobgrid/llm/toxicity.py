@@ -157,16 +157,31 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def clean_documents(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows whose text scores below ``threshold``, with all their columns."""
+    at = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(h) < threshold for h in text_features(batch.column(at))], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all documents whose labels are never learned from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def train_outside_held_out(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen neither labels nor texts of the held-out fifth."""
+    return train(documents.where(~held_out()), labels.where(~held_out()))
+
+
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from labels outside the held-out fifth."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out())
-    model = train(documents.where(~held_out()), labels)
+    model = train_outside_held_out(documents, spark.read.parquet(f"{source_dir}/labels.parquet"))
     return score_documents(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
