@@ -2,12 +2,13 @@
 
 Two sets of Jaccard similarity t or more, of sizes up to m, differ in at
 most k = 2m(1 - t) / (1 + t) n-grams.  When the domain of n-grams is cut
-into k + 2 parts, two such sets agree in at least two parts.  Each set
+into k + 1 + e parts, two such sets agree in more than e parts.  Each set
 therefore gets one signature per part: a hash of what it holds there.
 Sets of similar size share the same cut; a set takes part in the cut of
 its own size band and of the next.  Parts in which a set holds nothing
-give no signature; a set with two or more of these is cut again in
-another way, and so is every set that agreed with it in such parts only.
+give no signature.  Few sets have more than e of these; such a set is cut
+again in another way, and so is every set that agrees with it in empty
+parts only, since that takes more than e as well.
 
 Identical sets count once, and ``grouping`` decides which sets that share a
 signature are compared in full.
@@ -15,6 +16,7 @@ signature are compared in full.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -66,21 +68,34 @@ def _band_ends(percent: int, up_to: int) -> list[int]:
     return [*ends, ends[-1] * 100 // percent + 1]
 
 
+@lru_cache(maxsize=None)
+def _parts(percent: int, least: int, most: int) -> tuple[int, int]:
+    """Into how many parts to cut the domain for sets of ``least`` to ``most`` n-grams, and how many may be empty.
+
+    No parts are needed where only identical sets are similar.
+    """
+    differing = 2 * most * (100 - percent) // (100 + percent)
+    # Empty parts of the smallest sets: their expected number and three deviations more.
+    expected = (differing + 2) * math.exp(-least / (differing + 2))
+    empty = 1 + int(expected + 3 * math.sqrt(expected)) if differing > 10 else 1
+    return (differing + 1 + empty if differing else 0), empty
+
+
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets of at least ``percent`` similarity, but not identical, share one."""
     ends = _band_ends(percent, 1 << len(grams).bit_length())
     band = int(np.searchsorted(ends, len(grams), "right"))
     found = []
     for cut in (band, band + 1):
-        differing = 2 * (ends[cut] - 1) * (100 - percent) // (100 + percent)
-        parts, values = np.uint64(differing + 2), grams
-        for again in range(32 if differing else 0):
+        number, empty = _parts(percent, ends[max(0, cut - 2)], ends[cut] - 1)
+        parts, values = np.uint64(number), grams
+        for again in range(32 if number else 0):
             # Part numbers follow the order of the values, so each part is a stretch of them.
             part = ((values >> np.uint64(32)) * parts) >> np.uint64(32)
             begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             held = np.add.reduceat(values, begins)
             found.append(mixed(held ^ mixed(part[begins] + np.uint64((cut << 40) + (again << 32)))))
-            if int(parts) - len(begins) < 2:
+            if number - len(begins) <= empty:
                 break
             values = np.sort(mixed(values + np.uint64(1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
