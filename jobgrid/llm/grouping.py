@@ -11,13 +11,19 @@ from jobgrid.operators.common import stored
 from jobgrid.operators.graph import connected_components
 
 
-def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame], sizes_fit: Callable[[Column, Column], Column]) -> DataFrame:
+def linked_groups(
+    members: DataFrame,
+    links: Callable[[DataFrame], DataFrame],
+    may_link: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+    outlined: Callable[[DataFrame], DataFrame] = lambda rest: rest,
+) -> DataFrame:
     """``(id, component)``: the smallest ID that each item reaches by links.
 
     ``members`` has rows ``(signature, id, n)``, for signatures of two items
     or more; two items that link share a signature.  ``links`` keeps the
-    pairs ``(src, dst)`` that link.  ``sizes_fit`` tells from two ``n``
-    whether items can link at all.
+    pairs ``(src, dst)`` that link.  ``may_link`` tells from the columns of two
+    members, at no risk of missing a link, whether to compare them at all;
+    ``outlined`` may add columns for it.
 
     Each item is first compared with the one it shares most signatures with,
     among those that come first under a signature; then with all of these
@@ -38,9 +44,12 @@ def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame], s
 
     grouped = members.join(groups, "id")
     split = grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(grouped.join(split.select("signature"), "signature"))
-    one, other = (rest.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "component"))) for side in ("a", "b"))
-    pairs = one.join(other, "signature").where((F.col("a_component") < F.col("b_component")) & sizes_fit(F.col("a_n"), F.col("b_n")))
+    rest = stored(outlined(grouped.join(split.select("signature"), "signature")))
+    one, other = (
+        rest.select("signature", *(F.col(c).alias(f"{side}_{c}") for c in rest.columns if c != "signature")) for side in ("a", "b")
+    )
+    possible = may_link(lambda c: F.col(f"a_{c}"), lambda c: F.col(f"b_{c}"))
+    pairs = one.join(other, ["signature"]).where((F.col("a_component") < F.col("b_component")) & possible)
     last = stored(links(pairs.select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")).distinct()))
     return connected_components(items, found.unionByName(last)) if last.limit(1).count() else groups
 

@@ -17,12 +17,12 @@ signature are compared in full.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.llm.grouping import linked_groups, shared_signatures
@@ -94,7 +94,9 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
             part = ((values >> np.uint64(32)) * parts) >> np.uint64(32)
             begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             held = np.add.reduceat(values, begins)
-            found.append(mixed(held ^ mixed(part[begins] + np.uint64((cut << 40) + (again << 32)))))
+            signed = mixed(held ^ mixed(part[begins] + np.uint64((cut << 40) + (again << 32))))
+            # The last bit tells which of the set's two cuts it is.
+            found.append((signed & ~np.uint64(1)) | np.uint64(cut & 1))
             if number - len(begins) <= empty:
                 break
             values = np.sort(mixed(values + np.uint64(1)))
@@ -158,6 +160,43 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(write, "id long, grams array<long>")
 
 
+def outline(grams: np.ndarray, percent: int, cut: int) -> np.ndarray:
+    """A byte for each part of a cut, from what the set holds there."""
+    ends = _band_ends(percent, 1 << len(grams).bit_length())
+    number, _ = _parts(percent, ends[max(0, cut - 2)], ends[cut] - 1)
+    found = np.zeros(number, np.int8)
+    if number:
+        part = (((grams >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)).astype(np.int64)
+        begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        found[part[begins]] = (mixed(np.add.reduceat(grams, begins)) >> np.uint64(56)).astype(np.uint8).view(np.int8)
+    return found
+
+
+def _outlines(sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, cut, outline)`` for both cuts of every set; ``cut`` is its last bit."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for number, held in zip(*batch.columns):
+                grams = np.sort(held.values.to_numpy().view(np.uint64))
+                ends = _band_ends(percent, 1 << len(grams).bit_length())
+                band = int(np.searchsorted(ends, len(grams), "right"))
+                rows += [(number.as_py(), cut & 1, outline(grams, percent, cut)) for cut in (band, band + 1)]
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int8()))
+            columns = zip(*rows) if rows else ([],) * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "cut", "outline"])
+
+    return sets.select("id", "grams").mapInArrow(draw, "id long, cut long, outline array<tinyint>")
+
+
+def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
+    """False for sets whose sizes are too far apart, or that differ in more parts than similar sets can in n-grams."""
+    sizes = (a("n") * 100 >= b("n") * percent) & (b("n") * 100 >= a("n") * percent)
+    differing = F.size(F.filter(F.zip_with(a("outline"), b("outline"), lambda x, y: x != y), lambda d: d))
+    return sizes & (differing * (100 + percent) <= (a("n") + b("n")) * (100 - percent))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(src, dst)`` that are similar enough."""
     left, right = (sets.select(F.col("id").alias(side), F.col("grams").alias(f"{side}_grams")) for side in ("src", "dst"))
@@ -188,7 +227,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     groups = linked_groups(
         members,
         lambda pairs: _links(pairs, sets, percent),
-        lambda a, b: (a * 100 >= b * percent) & (b * 100 >= a * percent),
+        lambda a, b: _may_be_similar(a, b, percent),
+        lambda rest: rest.withColumn("cut", F.col("signature").bitwiseAND(1)).join(_outlines(sets, percent), ["id", "cut"]),
     )
     component = F.coalesce("component", "id", "doc_id")
     return (
