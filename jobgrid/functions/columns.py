@@ -118,8 +118,12 @@ def month_start(ts: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """Lower-cased words of a text as an array, in order."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(f"({WORD_PATTERN})"), 1)
+    """Lower-cased words of a text as an array, in order.
+
+    Words are found before lower-casing, which turns some letters into a
+    letter and a mark (``İ``) and would cut the word there.
+    """
+    return F.transform(F.regexp_extract_all(_col(text), F.lit(f"({WORD_PATTERN})"), 1), F.lower)
 
 
 def is_decimal_text(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ from jobgrid.plans.skills import job_skill_pairs
 from jobgrid.plans.tables import SourceTables
 
 
-def skill_rules(job_skills: DataFrame, min_jobs: int = 2, prior_weight: float = 50.0) -> DataFrame:
+def skill_rules(job_skills: DataFrame, prior_weight: float = 50.0) -> DataFrame:
     """``(antecedent, consequent, confidence, jobs)`` from distinct ``(job_id, skill)`` rows.
 
     ``confidence = (jobs(a, b) + w * share(b)) / (jobs(a) + w)`` with
@@ -36,7 +36,6 @@ def skill_rules(job_skills: DataFrame, min_jobs: int = 2, prior_weight: float =
         .where(F.col("antecedent") != F.col("consequent"))
         .groupBy("antecedent", "consequent")
         .agg(F.count("*").alias("jobs"))
-        .where(F.col("jobs") >= min_jobs)
     )
     return (
         pairs.join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")

@@ -28,7 +28,7 @@ def approx_distinct_titles_by_industry(spark: SparkSession, source_dir: str, rsd
 def approx_salary_quantiles_by_industry(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 25th, 50th and 90th percentiles of ``max_salary`` per industry."""
     t = SourceTables(spark, source_dir)
-    salaries = t.postings().select("company_id", "max_salary").where(F.col("max_salary").isNotNull())
+    salaries = t.postings().select("job_id", "company_id", "max_salary").where(F.col("max_salary").isNotNull())
     joined = salaries.join(industry_labels(t.company_industries()), "company_id", "left")
     q = F.percentile_approx("max_salary", [0.25, 0.5, 0.9], accuracy)
     return joined.groupBy("industry").agg(F.count("max_salary").alias("n"), q.alias("q")).select(
@@ -50,11 +50,20 @@ def approx_top_skills(spark: SparkSession, source_dir: str, k: int = 10, tracked
 
 
 def sampled_salary_mean_by_industry(spark: SparkSession, source_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Mean ``max_salary`` per industry estimated from a Bernoulli sample of joined rows."""
+    """Mean ``max_salary`` per industry estimated from a Bernoulli sample of joined rows.
+
+    A row's content, its number among equal rows and the seed decide whether
+    it is drawn, so the sample does not depend on how the rows are stored or
+    joined.
+    """
     t = SourceTables(spark, source_dir)
-    salaries = t.postings().select("company_id", "max_salary").where(F.col("max_salary").isNotNull())
+    salaries = t.postings().select("job_id", "company_id", "max_salary").where(F.col("max_salary").isNotNull())
     joined = salaries.join(industry_labels(t.company_industries()), "company_id", "left")
-    kept = joined.sample(withReplacement=False, fraction=fraction, seed=seed)
+    row = ["job_id", "company_id", "max_salary", "industry"]
+    counted = joined.groupBy(*row).agg(F.count("*").alias("n"))
+    each = counted.select(*row, F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("number"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *row, "number"), F.lit(1 << 30)) < int(fraction * (1 << 30))
+    kept = each.where(drawn)
     return kept.groupBy("industry").agg(
         F.count("max_salary").alias("sampled"), F.avg("max_salary").alias("avg_est")
     )

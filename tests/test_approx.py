@@ -69,3 +69,17 @@ def test_sampled_mean_is_seeded_and_close(spark, sf001):
         if r["industry"] in a and a[r["industry"]][0] >= 30:
             sampled, mean = a[r["industry"]]
             assert abs(mean - r["mean"]) <= 4 * r["sd"] / math.sqrt(sampled) + 1e-9
+
+
+def test_sample_does_not_depend_on_partitioning(spark, sf0001):
+    def run(partitions, threshold):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        return sorted((str(r[0]), r[1]) for r in approx.sampled_salary_mean_by_industry(spark, sf0001, fraction=0.4).collect())
+
+    kept = [spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")]
+    try:
+        assert run("3", "-1") == run("11", "10m")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", kept[0])
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept[1])

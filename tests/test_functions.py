@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobgrid.functions import (
+    words,
     annual_salary,
     clean_title,
     epoch_to_timestamp,
@@ -106,3 +107,8 @@ def test_annual_salary(spark):
     df = spark.createDataFrame([(10, "HOURLY"), (10, "BIWEEKLY"), (10, "DAILY")], "a bigint, p string")
     got = [r[0] for r in df.select(annual_salary("a", "p")).collect()]
     assert got == [20800, 260, None]
+
+
+def test_words_are_found_before_lower_casing(spark):
+    found = spark.range(1).select(words(F.lit("İzmir, ÉTÉ 42x")).alias("w")).first()["w"]
+    assert found == ["i\u0307zmir", "été", "42x"]

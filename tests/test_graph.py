@@ -79,3 +79,10 @@ def test_cluster_jobs_match_union_find_on_test_tables(spark, sf001):
     expected = union_find(nodes, [p for p, n in counts.items() if n >= 20])
     got = {r["skill"]: r["component"] for r in skill_cooccurrence_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_long_path_is_one_component(spark):
+    n = 700
+    path = spark.createDataFrame([(i * 37 % n, (i + 1) * 37 % n) for i in range(n - 1)], "src long, dst long")
+    labels = connected_components(spark.createDataFrame([(i,) for i in range(n)], "id long"), path)
+    assert labels.select("component").distinct().count() == 1
