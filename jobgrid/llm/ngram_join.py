@@ -68,13 +68,18 @@ def _band_ends(percent: int, up_to: int) -> list[int]:
     return [*ends, ends[-1] * 100 // percent + 1]
 
 
+def _differing(percent: int, most: int) -> int:
+    """In how many n-grams two similar sets of up to ``most`` n-grams can differ."""
+    return 2 * most * (100 - percent) // (100 + percent)
+
+
 @lru_cache(maxsize=None)
 def _parts(percent: int, least: int, most: int) -> tuple[int, int]:
     """Into how many parts to cut the domain for sets of ``least`` to ``most`` n-grams, and how many may be empty.
 
     No parts are needed where only identical sets are similar.
     """
-    differing = 2 * most * (100 - percent) // (100 + percent)
+    differing = _differing(percent, most)
     # Empty parts of the smallest sets: their expected number and three deviations more.
     expected = (differing + 2) * math.exp(-least / (differing + 2))
     empty = 1 + int(expected + 3 * math.sqrt(expected)) if differing > 10 else 1
@@ -161,15 +166,15 @@ def _sets(documents: DataFrame, words: int) -> DataFrame:
 
 
 def outline(grams: np.ndarray, percent: int, cut: int) -> np.ndarray:
-    """A byte for each part of a cut, from what the set holds there."""
+    """The set as a row of bits: each n-gram flips one, so two outlines differ in no more bits than the sets in n-grams.
+
+    Sixteen bits for each n-gram in which similar sets of this cut may differ
+    leave few flips that undo each other.
+    """
     ends = _band_ends(percent, 1 << len(grams).bit_length())
-    number, _ = _parts(percent, ends[max(0, cut - 2)], ends[cut] - 1)
-    found = np.zeros(number, np.int8)
-    if number:
-        part = (((grams >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)).astype(np.int64)
-        begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        found[part[begins]] = (mixed(np.add.reduceat(grams, begins)) >> np.uint64(56)).astype(np.uint8).view(np.int8)
-    return found
+    longs = _differing(percent, ends[cut] - 1) // 4 + 1
+    bits = (((grams >> np.uint64(32)) * np.uint64(64 * longs)) >> np.uint64(32)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=64 * longs).astype(np.uint8) & 1).view(np.int64)
 
 
 def _outlines(sets: DataFrame, percent: int) -> DataFrame:
@@ -179,21 +184,22 @@ def _outlines(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             rows = []
             for number, held in zip(*batch.columns):
-                grams = np.sort(held.values.to_numpy().view(np.uint64))
+                grams = held.values.to_numpy().view(np.uint64)
                 ends = _band_ends(percent, 1 << len(grams).bit_length())
                 band = int(np.searchsorted(ends, len(grams), "right"))
                 rows += [(number.as_py(), cut & 1, outline(grams, percent, cut)) for cut in (band, band + 1)]
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int8()))
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
             columns = zip(*rows) if rows else ([],) * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "cut", "outline"])
 
-    return sets.select("id", "grams").mapInArrow(draw, "id long, cut long, outline array<tinyint>")
+    return sets.select("id", "grams").mapInArrow(draw, "id long, cut long, outline array<long>")
 
 
 def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
-    """False for sets whose sizes are too far apart, or that differ in more parts than similar sets can in n-grams."""
+    """False for sets whose sizes are too far apart, or whose outlines differ in more bits than similar sets can in n-grams."""
     sizes = (a("n") * 100 >= b("n") * percent) & (b("n") * 100 >= a("n") * percent)
-    differing = F.size(F.filter(F.zip_with(a("outline"), b("outline"), lambda x, y: x != y), lambda d: d))
+    flips = F.zip_with(a("outline"), b("outline"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(flips, F.lit(0), lambda total, n: total + n)
     return sizes & (differing * (100 + percent) <= (a("n") + b("n")) * (100 - percent))
 
 

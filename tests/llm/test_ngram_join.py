@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from jobgrid.llm.ngram_join import signatures, similar_groups
+from jobgrid.llm.ngram_join import _band_ends, outline, signatures, similar_groups
 
 
 def plain_groups(rows, words, percent):
@@ -56,5 +56,16 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(signatures(np.sort(a), percent), signatures(np.sort(b), percent)).size
 
 
+def test_outlines_differ_in_almost_as_many_bits_as_the_sets_in_ngrams():
+    random = np.random.default_rng(4)
+    for size, changed in ((8, 1), (40, 3), (1000, 60), (1000, 90), (60_000, 5_000)):
+        a = random.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        b = np.append(a[changed:], random.integers(0, 1 << 63, changed, dtype=np.uint64) * np.uint64(2))
+        cut = next(c for c in range(1, 99) if _band_ends(85, 1 << size.bit_length())[c] > size)
+        flipped = np.bitwise_count((outline(a, 85, cut) ^ outline(b, 85, cut)).view(np.uint64)).sum()
+        assert flipped <= 2 * changed
+        assert flipped >= 1.8 * changed or size < 1000
+
+
 def test_empty_table(spark, documents):
     assert similar_groups(documents([])).count() == 0
