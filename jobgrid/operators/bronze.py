@@ -3,7 +3,7 @@
 Nothing is filtered or deduplicated.  Integer columns are read as decimal
 numbers and rounded half away from zero; every other column keeps its
 text exactly.  JSON values are rendered as text the way a JSON scalar
-prints (``1586`` gives ``"1586"``, ``7.0`` gives ``"7"``).
+prints (``1586`` and ``1.586e3`` give ``"1586"``, ``7.0`` gives ``"7"``).
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ def _typed(c: Column, dtype, integer: bool) -> Column:
     if isinstance(dtype, VariantType):
         if integer:
             return F.variant_get(c, "$", "decimal(38,0)").cast("long")
-        return F.variant_get(c, "$", "string")
+        # A number in exponent form is a double, whose text would end in ".0".
+        number = F.try_variant_get(c, "$", "double")
+        digits = number.try_cast("decimal(38,0)")
+        whole = (F.schema_of_variant(c) == "DOUBLE") & (digits.cast("double") == number)
+        return F.when(whole, digits.cast("string")).otherwise(F.variant_get(c, "$", "string"))
     if integer:
         return to_integer(c)
     if isinstance(dtype, StringType):

@@ -15,28 +15,38 @@ from jobgrid.operators.common import industry_labels
 from jobgrid.plans.tables import SourceTables
 
 
-def approx_distinct_titles_by_industry(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct cleaned titles per company industry (left join)."""
+def approx_distinct_titles_by_industry(spark: SparkSession, source_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct cleaned titles per company industry (left join).
+
+    Each company's titles are one sketch of up to ``2 ** lg_buckets`` buckets
+    before the join.
+    """
     t = SourceTables(spark, source_dir)
-    titles = t.postings().select("company_id", "title").distinct()
-    joined = titles.join(industry_labels(t.company_industries()), "company_id", "left")
+    # Hashed first, since sketches leave out empty text.
+    title = F.when(F.col("title").isNotNull(), F.xxhash64("title"))
+    companies = t.postings().groupBy("company_id").agg(F.hll_sketch_agg(title, lg_buckets).alias("titles"))
+    joined = companies.join(industry_labels(t.company_industries()), "company_id", "left")
     return joined.groupBy("industry").agg(
-        F.approx_count_distinct("title", rsd).cast("double").alias("titles_est")
+        F.hll_sketch_estimate(F.hll_union_agg("titles")).cast("double").alias("titles_est")
     )
 
 
-def approx_salary_quantiles_by_industry(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 25th, 50th and 90th percentiles of ``max_salary`` per industry."""
+def approx_salary_quantiles_by_industry(spark: SparkSession, source_dir: str, k: int = 2_000) -> DataFrame:
+    """Approximate 25th, 50th and 90th percentiles of ``max_salary`` per industry.
+
+    Each company's salaries are one KLL sketch before the join; ``k`` is the
+    sketch's size, and ranks are off by about 2 in ``k``.
+    """
     t = SourceTables(spark, source_dir)
-    salaries = t.postings().select("job_id", "company_id", "max_salary").where(F.col("max_salary").isNotNull())
+    salaries = t.postings().where(F.col("max_salary").isNotNull()).groupBy("company_id").agg(
+        F.kll_sketch_agg_bigint("max_salary", k).alias("salaries")
+    )
     joined = salaries.join(industry_labels(t.company_industries()), "company_id", "left")
-    q = F.percentile_approx("max_salary", [0.25, 0.5, 0.9], accuracy)
-    return joined.groupBy("industry").agg(F.count("max_salary").alias("n"), q.alias("q")).select(
+    merged = joined.groupBy("industry").agg(F.kll_merge_agg_bigint("salaries", k).alias("salaries"))
+    return merged.select(
         "industry",
-        "n",
-        F.col("q")[0].cast("long").alias("p25"),
-        F.col("q")[1].cast("long").alias("p50"),
-        F.col("q")[2].cast("long").alias("p90"),
+        F.kll_sketch_get_n_bigint("salaries").alias("n"),
+        *(F.kll_sketch_get_quantile_bigint("salaries", F.lit(q / 100)).alias(f"p{q}") for q in (25, 50, 90)),
     )
 
 

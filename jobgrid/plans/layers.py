@@ -13,6 +13,12 @@ happens to use.
   layer from all source files.
 
 Layers run strictly in order and an exception in one stops the rest.
+
+Every table keeps its rows in version folders below the location.  A
+version counts once it is marked complete; the newest complete one is the
+table, and the catalog only points to it.  So a session with an empty
+catalog finds all tables again, and a failed write leaves the table as it
+was.  Older versions stay on storage; remove them when no reader needs them.
 """
 
 from __future__ import annotations
@@ -23,12 +29,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobgrid.operators import gold
 from jobgrid.operators.silver import SILVER_JOBS
 from jobgrid.plans.incremental import load_many, read_loaded
 from jobgrid.sources.specs import SOURCES
 
+# Marks a version folder whose rows are all there.
+_COMPLETE = "_COMPLETE"
+
 # Gold facts: name, builder over the silver tables, replaced on every run?
 GOLD_FACTS = (
     ("fact_job_analysis_by_industry", lambda s: gold.fact_job_analysis_by_industry(s["job_postings"], s["company_industries"]), True),
@@ -51,11 +61,43 @@ class Layout:
     def table(self, layer: str, name: str) -> str:
         return f"{self.schema(layer)}.{name}"
 
-    def bronze_path(self, name: str) -> str:
-        return f"{self.location}/{self.schema('bronze')}/{name}"
+    def folder(self, layer: str, name: str) -> str:
+        return f"{self.location}/{self.schema(layer)}/{name}"
+
+    def checkpoint(self, name: str, version: str) -> str:
+        return f"{self.location}/_progress/{self.prefix}/{name}/{version.rsplit('/', 1)[-1]}"
+
+
+def _path(spark: SparkSession, name: str):
+    """A Hadoop path and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_version(folder: str) -> str:
+    """A folder for the next version of the table kept in ``folder``."""
+    return f"{folder}/v{time.time_ns()}"
 
-    def checkpoint(self, name: str, generation: str) -> str:
-        return f"{self.location}/_progress/{name}/{generation}"
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of the table kept in ``folder``."""
+    path, files = _path(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    complete = [n for n in names if files.exists(_path(spark, f"{folder}/{n}/{_COMPLETE}")[0])]
+    return f"{folder}/{max(complete)}" if complete else None
+
+
+def publish(spark: SparkSession, table: str, version: str, schema: StructType) -> None:
+    """Mark a version complete and let the catalog's table point to it."""
+    marker, files = _path(spark, f"{version}/{_COMPLETE}")
+    if not files.exists(marker):
+        files.create(marker).close()
+    if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=version, source="parquet", schema=schema)
+    spark.catalog.refreshTable(table)
 
 
 def create_layers(spark: SparkSession, layout: Layout) -> None:
@@ -65,57 +107,44 @@ def create_layers(spark: SparkSession, layout: Layout) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{layout.location}/{name}'")
 
 
-def _generation(spark: SparkSession, table: str) -> str | None:
-    if not spark.catalog.tableExists(table):
-        return None
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return props.get("jobgrid.load_generation")
-
-
 def load_bronze_layer(spark: SparkSession, layout: Layout, landing_root: str, full_refresh: bool = False) -> None:
     """Load newly arrived files of every source into its bronze table.
 
-    The eight sources load concurrently.  A full refresh starts a new load
-    generation: the table is re-registered over a fresh folder and every
-    file is loaded again under fresh progress tracking.
+    The eight sources load concurrently, each into its table's current
+    version.  A full refresh loads every file again, into a new version
+    with its own progress tracking.
     """
-    loads, fresh = [], []
+    loads = []
     for spec in SOURCES:
-        table = layout.table("bronze", spec.name)
-        generation = None if full_refresh else _generation(spark, table)
-        if generation is None:
-            generation = f"g{int(time.time() * 1000)}"
-            fresh.append((spec, table, generation))
-        path = f"{layout.bronze_path(spec.name)}/{generation}"
-        loads.append((spec, f"{landing_root}/{spec.name}", path, layout.checkpoint(spec.name, generation)))
+        folder = layout.folder("bronze", spec.name)
+        version = (None if full_refresh else current_version(spark, folder)) or new_version(folder)
+        loads.append((spec, f"{landing_root}/{spec.name}", version, layout.checkpoint(spec.name, version)))
     load_many(spark, loads)
-    for spec, table, generation in fresh:
-        if spark.catalog.tableExists(table):
-            spark.sql(f"DROP TABLE {table}")
-        path = f"{layout.bronze_path(spec.name)}/{generation}"
-        spark.catalog.createTable(table, path=path, source="parquet", schema=spec.bronze_schema())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('jobgrid.load_generation' = '{generation}')")
+    for spec, _, version, _ in loads:
+        publish(spark, layout.table("bronze", spec.name), version, spec.bronze_schema())
 
 
 def bronze_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     """Committed bronze rows of every source, read through the load log."""
-    frames = {}
-    for spec in SOURCES:
-        generation = _generation(spark, layout.table("bronze", spec.name))
-        frames[spec.name] = read_loaded(spark, spec, f"{layout.bronze_path(spec.name)}/{generation}")
-    return frames
+    return {s.name: read_loaded(spark, s, current_version(spark, layout.folder("bronze", s.name))) for s in SOURCES}
 
 
-def write_tables(writes: list[tuple[DataFrame, str, str]]) -> None:
-    """Write ``(frame, mode, table)`` triples as concurrent Spark jobs.
+def write_tables(spark: SparkSession, layout: Layout, layer: str, writes: list[tuple[str, DataFrame, bool]]) -> None:
+    """Write ``(name, frame, replace)`` as tables of a layer, in concurrent Spark jobs.
 
-    The tables of one layer do not depend on each other, so their jobs
-    share the cluster instead of queueing; the first failure is raised
-    after all writes have finished.
+    Without ``replace`` an existing table keeps its rows.  The tables of one
+    layer do not depend on each other, so their jobs share the cluster
+    instead of queueing; the first failure is raised after all writes have
+    finished.
     """
-    def write(item):
-        df, mode, table = item
-        df.write.mode(mode).format("parquet").saveAsTable(table)
+    def write(item: tuple[str, DataFrame, bool]) -> None:
+        name, df, replace = item
+        folder = layout.folder(layer, name)
+        version = None if replace else current_version(spark, folder)
+        if version is None:
+            version = new_version(folder)
+            df.write.parquet(version)
+        publish(spark, layout.table(layer, name), version, spark.read.parquet(version).schema)
 
     with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
         for future in [pool.submit(write, w) for w in writes]:
@@ -125,21 +154,14 @@ def write_tables(writes: list[tuple[DataFrame, str, str]]) -> None:
 def build_silver_layer(spark: SparkSession, layout: Layout, full_refresh: bool = False) -> None:
     """Clean each bronze table into silver; existing silver tables are kept unless refreshing."""
     bronze = bronze_frames(spark, layout)
-    mode = "overwrite" if full_refresh else "ignore"
-    write_tables(
-        [(SILVER_JOBS[s.name](bronze[s.name]), mode, layout.table("silver", s.silver_table)) for s in SOURCES]
-    )
+    writes = [(s.silver_table, SILVER_JOBS[s.name](bronze[s.name]), full_refresh) for s in SOURCES]
+    write_tables(spark, layout, "silver", writes)
 
 
 def build_gold_layer(spark: SparkSession, layout: Layout, full_refresh: bool = False) -> None:
     """Aggregate silver into the four fact tables."""
     silver = {spec.name: spark.table(layout.table("silver", spec.silver_table)) for spec in SOURCES}
-    write_tables(
-        [
-            (build(silver), "overwrite" if (replace or full_refresh) else "ignore", layout.table("gold", name))
-            for name, build, replace in GOLD_FACTS
-        ]
-    )
+    write_tables(spark, layout, "gold", [(name, build(silver), replace or full_refresh) for name, build, replace in GOLD_FACTS])
 
 
 def table_counts(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -9,8 +9,9 @@ batch therefore costs the batch's size, not the table's, and replaying a
 batch after a crash overwrites its own delta with identical rows, so the
 table is exactly-once although ``foreachBatch`` is at-least-once.  A
 folder counts only once its ``_SUCCESS`` marker exists.  Folders a table
-object wrote itself are removed once a newer base covers them, so a
-long-running stream keeps a bounded number of folders.
+object wrote itself are removed one base after the one that covers them, so
+a reader opened before a new base still finds its files, and a long-running
+stream keeps a bounded number of folders.
 
 The merge function must pick one row per key from any collection of
 candidate rows, independently of their order: a maximum under a fixed
@@ -35,7 +36,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.merge = merge
         self.compact_every = compact_every
-        # Folders this instance wrote; only these are ever removed, once folded into a newer base.
+        # Folders this instance wrote; only these are ever removed, one base after they were folded in.
         self._written: list[tuple[str, int]] = []
 
     # -- folder bookkeeping -------------------------------------------------
@@ -69,7 +70,9 @@ class KeyedTable:
             folded = self.read(spark, upto=batch_id, base_below=batch_id)
             folded.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
             self._written.append(("base/v=", batch_id))
-            self._drop_folded(spark, batch_id)
+            older = [v for v in self._complete(spark, "base", "v=") if v < batch_id]
+            if older:
+                self._drop_folded(spark, older[-1])
 
     def _drop_folded(self, spark: SparkSession, base: int) -> None:
         """Remove folders written by this instance that base ``base`` now covers."""

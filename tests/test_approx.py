@@ -41,6 +41,13 @@ def test_quantiles_are_group_values_within_rank_error(spark, sf001):
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= 0.01 * n + 1
 
 
+def test_postings_are_sketched_before_the_join(spark, sf0001):
+    for job in (approx.approx_distinct_titles_by_industry, approx.approx_salary_quantiles_by_industry):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        below_join = plan[plan.index("Join LeftOuter") :]
+        assert "sketch_agg" in below_join.lower().replace("sketchagg", "sketch_agg")
+
+
 def test_top_skills_within_bounds(spark, sf001):
     skills = SourceTables(spark, sf001).skills().select(label_key("skill_abr").alias("skill"))
     total = skills.count()

@@ -70,6 +70,12 @@ def test_json_scalars_render_as_text(spark, scratch_dir):
     assert rows == [("0", "01"), ("77", "x")]
 
 
+def test_whole_numbers_in_exponent_form_are_plain_digits(spark, scratch_dir):
+    write(scratch_dir, "ci.json", '[{"company_id": 1.586e3, "industry": 2.5e0}, {"company_id": "1e3", "industry": 1e20}]')
+    rows = load_bronze(spark, scratch_dir, COMPANY_INDUSTRIES).collect()
+    assert {tuple(r) for r in rows} == {("1586", "2.5"), ("1e3", "1" + "0" * 20)}
+
+
 def test_truncated_json_fails(spark, scratch_dir):
     write(scratch_dir, "ci.json", '[{"company_id": 1, "industry": "x"}, {"company_id": 2')
     with pytest.raises(Exception):

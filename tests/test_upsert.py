@@ -50,8 +50,8 @@ def test_keyed_table_compaction_and_replay(spark, scratch_dir):
     assert got == {"a": 9, "b": 7, "c": 5, None: 3}
     import os
 
-    assert sorted(os.listdir(f"{scratch_dir}/counts/delta")) == ["b=3", "b=4"]
-    assert sorted(os.listdir(f"{scratch_dir}/counts/base")) == ["v=3"]
+    assert sorted(os.listdir(f"{scratch_dir}/counts/delta")) == ["b=2", "b=3", "b=4"]
+    assert sorted(os.listdir(f"{scratch_dir}/counts/base")) == ["v=1", "v=3"]
 
 
 def test_batch_numbers_continue_after_folding(spark, scratch_dir):
@@ -62,3 +62,14 @@ def test_batch_numbers_continue_after_folding(spark, scratch_dir):
         table.write_batch(spark.createDataFrame([("k", n)], "k string, n bigint"), table.next_batch_id(spark))
     assert table.next_batch_id(spark) == 5
     assert [tuple(r) for r in table.read(spark).select("k", "n").collect()] == [("k", 4)]
+
+
+def test_a_reader_opened_before_a_compaction_finishes(spark, scratch_dir):
+    from jobgrid.streaming.snapshots import KeyedTable, latest_batch_per_key
+
+    table = KeyedTable(f"{scratch_dir}/counts", latest_batch_per_key(["k"]), compact_every=2)
+    for i in range(3):
+        table.write_batch(spark.createDataFrame([("a", i)], "k string, n bigint"), i)
+    opened = table.read(spark)
+    table.write_batch(spark.createDataFrame([("a", 3)], "k string, n bigint"), 3)
+    assert [r["n"] for r in opened.collect()] == [2]
