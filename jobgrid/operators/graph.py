@@ -1,11 +1,11 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Every vertex starts labelled with its own ID and repeatedly takes the
-smallest label among itself and its neighbours, then the label of its
-label (pointer jumping), until no label changes.
-Each round is one join and one aggregation; the labels are checkpointed
-to the session's reliable checkpoint folder each round, so the lineage
-stays one round long and a lost executor only recomputes that round.
+Every vertex starts labelled with the smallest ID among itself and its
+neighbours.  It repeatedly takes the smallest label among these, then what
+that label leads to (pointer jumping), until no label changes.  The labels
+are checkpointed to the session's reliable checkpoint folder each round, so
+the lineage stays one round long and a lost executor only recomputes that
+round.
 """
 
 from __future__ import annotations
@@ -32,28 +32,31 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
     )
     links = materialize(links)
-    labels = ids.select("id", F.col("id").alias("component"))
+    nearest = links.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("component"))
+    labels = ids.join(nearest, "id", "left").select("id", F.least("id", "component").alias("component"))
     changed = 1
     while changed:
         offers = links.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
+            F.col("dst").alias("id"), "component", F.lit(None).cast(labels.schema["component"].dataType).alias("before")
         )
-        nxt = labels.unionByName(offers).groupBy("id").agg(F.min("component").alias("component"))
-        # Pointer jumping: a vertex also takes its label's label, which lies
-        # in the same component and is never larger, halving label chains.
-        jump = nxt.select(F.col("id").alias("component"), F.col("component").alias("via"))
-        nxt = nxt.join(jump, "component", "left").select(
-            "id", F.least("component", F.coalesce("via", "component")).alias("component")
+        nxt = (
+            labels.withColumn("before", F.col("component"))
+            .unionByName(offers)
+            .groupBy("id")
+            .agg(F.min("component").alias("component"), F.max("before").alias("before"))
         )
-        nxt = materialize(nxt)
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
+        # A label leads on to its own vertex's label, and to the smallest one
+        # that any vertex under it has met, so whole groups move at once.
+        onward = nxt.select(F.col("id").alias("component"), F.col("component").alias("via"))
+        met = nxt.select(F.col("before").alias("component"), F.col("component").alias("via"))
+        jump = onward.unionByName(met).groupBy("component").agg(F.min("via").alias("via"))
+        nxt = materialize(
+            nxt.join(jump, "component", "left").select(
+                "id", F.least("component", F.coalesce("via", "component")).alias("component"), "before"
+            )
         )
-        labels = nxt
+        changed = nxt.where("component < before").limit(1).count()
+        labels = nxt.select("id", "component")
     return labels
 
 
