@@ -5,10 +5,11 @@ Item-to-item association: from all postings, the confidence of a rule
 postings with ``a`` that also have ``b``, smoothed towards the overall
 share of postings with ``b`` so that rules seen on few postings do not
 dominate.  A posting is recommended the skills it lacks with the highest
-confidence from any skill it has.  Rule
-counts come from pairs formed inside each posting's own skill set, and
-scoring joins each posting's skills to the rules of those skills, so the
-work per posting is bounded by the skill vocabulary.
+confidence from any skill it has, where that is likelier than not and
+likelier than for any posting.  Rule counts come from pairs formed inside
+each posting's own skill set, and scoring joins each posting's skills to
+the rules of those skills, so the work per posting is bounded by the skill
+vocabulary.
 """
 
 from __future__ import annotations
@@ -17,18 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.operators.common import materialize, top_k_per_group
-from jobgrid.plans.skills import job_skill_pairs
+from jobgrid.plans.skills import job_industry_pairs, job_skill_pairs
 from jobgrid.plans.tables import SourceTables
 
 
-def skill_rules(job_skills: DataFrame, prior_weight: float = 50.0) -> DataFrame:
-    """``(antecedent, consequent, confidence, jobs)`` from distinct ``(job_id, skill)`` rows.
+def skill_rules(job_skills: DataFrame, postings: DataFrame | None = None, prior_weight: float = 50.0, popular: int = 20) -> DataFrame:
+    """``(antecedent, consequent, confidence, share, jobs)`` from distinct ``(job_id, skill)`` rows.
 
     ``confidence = (jobs(a, b) + w * share(b)) / (jobs(a) + w)`` with
-    ``w = prior_weight`` and ``share(b)`` the share of all postings asking
-    for ``b``.
+    ``w = prior_weight`` and ``share(b)`` the share of all ``postings``
+    asking for ``b``; by default, of those with skills.  Every skill also
+    has rules for the ``popular`` most requested skills, seen with it or not.
     """
-    stats = skill_stats(job_skills)
+    total = (job_skills if postings is None else postings).select(F.countDistinct("job_id")).scalar()
+    stats = job_skills.groupBy("skill").agg(F.count("*").alias("skill_jobs")).withColumn(
+        "share", F.col("skill_jobs").cast("double") / total.cast("double")
+    )
     a = job_skills.select("job_id", F.col("skill").alias("antecedent"))
     b = job_skills.select("job_id", F.col("skill").alias("consequent"))
     pairs = (
@@ -37,57 +42,27 @@ def skill_rules(job_skills: DataFrame, prior_weight: float = 50.0) -> DataFrame:
         .groupBy("antecedent", "consequent")
         .agg(F.count("*").alias("jobs"))
     )
+    top = stats.orderBy(F.desc("skill_jobs"), "skill").limit(popular).agg(F.collect_list("skill")).scalar()
+    always = (
+        stats.select(F.col("skill").alias("antecedent"), top.alias("top"))
+        .select("antecedent", F.explode("top").alias("consequent"), F.lit(0).cast("long").alias("jobs"))
+        .where(F.col("antecedent") != F.col("consequent"))
+    )
+    ruled = pairs.unionByName(always).groupBy("antecedent", "consequent").agg(F.max("jobs").alias("jobs"))
+    w = F.lit(prior_weight)
     return (
-        pairs.join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")
+        ruled.join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")
         .join(stats.select(F.col("skill").alias("consequent"), "share"), "consequent")
-        .select("antecedent", "consequent", _confidence("jobs", prior_weight).alias("confidence"), "jobs")
+        .withColumn("confidence", (F.col("jobs") + w * F.col("share")) / (F.col("skill_jobs") + w))
+        .select("antecedent", "consequent", "confidence", "share", "jobs")
     )
 
 
-def skill_stats(job_skills: DataFrame) -> DataFrame:
-    """``(skill, skill_jobs, share)``: postings per skill and their share of all postings."""
-    total = job_skills.select(F.countDistinct("job_id")).scalar()
-    return job_skills.groupBy("skill").agg(F.count("*").alias("skill_jobs")).withColumn(
-        "share", F.col("skill_jobs").cast("double") / total.cast("double")
-    )
-
-
-def _confidence(jobs: str, prior_weight: float):
-    w = F.lit(prior_weight)
-    return (F.coalesce(F.col(jobs), F.lit(0)) + w * F.col("share")) / (F.col("skill_jobs") + w)
-
-
-def recommend_skills(
-    job_skills: DataFrame,
-    rules: DataFrame,
-    k: int = 3,
-    min_confidence: float = 0.0,
-    prior_weight: float = 50.0,
-) -> DataFrame:
-    """Top ``k`` missing skills per posting: ``(job_id, rank, skill, score)``.
-
-    Candidates are the consequents of the posting's rules plus the most
-    requested skills overall, whose score falls back to the smoothed prior
-    when no rule links them.  Without a rule the score orders skills by
-    popularity, so the ``k`` plus (most skills on one posting) most
-    popular skills are enough for every posting to find its best ``k``.
-    """
-    stats = skill_stats(job_skills)
-    widest = job_skills.groupBy("job_id").count().agg(F.max("count")).first()[0] or 0
-    popular = k + int(widest)
-    top = [r[0] for r in stats.orderBy(F.desc("skill_jobs"), F.asc("skill")).limit(popular).collect()]
-    have = job_skills.select("job_id", F.col("skill").alias("antecedent"))
-    from_rules = have.join(rules, "antecedent").select("job_id", "antecedent", "consequent", "confidence")
-    prior = (
-        have.select("job_id", "antecedent", F.explode(F.array(*[F.lit(s) for s in top])).alias("consequent"))
-        .join(stats.select(F.col("skill").alias("antecedent"), "skill_jobs"), "antecedent")
-        .join(stats.select(F.col("skill").alias("consequent"), "share"), "consequent")
-        .withColumn("none", F.lit(None).cast("long"))
-        .select("job_id", "antecedent", "consequent", _confidence("none", prior_weight).alias("confidence"))
-    )
+def recommend_skills(job_skills: DataFrame, rules: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` missing skills per posting, by the best rule for each: ``(job_id, rank, skill, score)``."""
     scored = (
-        from_rules.unionByName(prior)
-        .where(F.col("confidence") >= min_confidence)
+        job_skills.withColumnRenamed("skill", "antecedent")
+        .join(rules, "antecedent")
         .groupBy("job_id", F.col("consequent").alias("skill"))
         .agg(F.max("confidence").alias("score"))
     )
@@ -96,9 +71,48 @@ def recommend_skills(
     return ranked.select("job_id", "rank", "skill", "score")
 
 
-def skill_recommendation(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    """Skill suggestions for every posting that lists at least one skill."""
-    t = SourceTables(spark, source_dir)
+def likely_gaps(job_skills: DataFrame, postings: DataFrame, k: int = 3, min_confidence: float = 0.5) -> DataFrame:
+    """Recommendations by rules that hold for ``min_confidence`` of postings and more often than without the rule."""
+    rules = skill_rules(job_skills, postings)
+    return recommend_skills(job_skills, rules.where((F.col("confidence") >= min_confidence) & (F.col("confidence") > F.col("share"))), k)
+
+
+def _known_skills(t: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """Distinct posting IDs, and the distinct ``(job_id, skill)`` rows of these."""
     known = t.postings().select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    js = materialize(job_skill_pairs(t.skills()).join(known, "job_id", "left_semi"))
-    return recommend_skills(js, skill_rules(js), k)
+    return known, materialize(job_skill_pairs(t.skills()).join(known, "job_id", "left_semi"))
+
+
+def skill_recommendation(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Skills that postings likely miss; postings without a likely gap have no row."""
+    postings, job_skills = _known_skills(SourceTables(spark, source_dir))
+    return likely_gaps(job_skills, postings, k)
+
+
+def industry_skill_gaps(job_skills: DataFrame, gaps: DataFrame, job_industries: DataFrame) -> DataFrame:
+    """Skills recommended to more postings of an industry than list them.
+
+    ``(industry, skill, jobs, listed, recommended, gap_share)`` from distinct
+    ``(job_id, skill)`` rows of both kinds and distinct ``(job_id, industry)``
+    rows.
+    """
+    marked = job_skills.select("job_id", "skill", F.lit(1).alias("lists")).unionByName(
+        gaps.select("job_id", "skill", F.lit(0).alias("lists"))
+    )
+    counted = marked.join(job_industries, "job_id").groupBy("industry", "skill").agg(
+        F.sum("lists").alias("listed"), F.sum(1 - F.col("lists")).alias("recommended")
+    )
+    jobs = job_industries.groupBy("industry").agg(F.count("*").alias("jobs"))
+    return (
+        counted.where("recommended > listed")
+        .join(jobs, "industry")
+        .select("industry", "skill", "jobs", "listed", "recommended", (F.col("recommended") / F.col("jobs")).alias("gap_share"))
+    )
+
+
+def posting_skill_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per company industry, skills that partner postings often miss and rarely list."""
+    t = SourceTables(spark, source_dir, postings="partner_postings", skills="partner_skills")
+    postings, job_skills = _known_skills(t)
+    industries = job_industry_pairs(t.postings(), t.company_industries())
+    return industry_skill_gaps(job_skills, likely_gaps(job_skills, postings), industries)

@@ -45,9 +45,9 @@ def load_bronze(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
     return to_bronze(read_source_files(spark, path, spec), spec)
 
 
-def bronze_from_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Bronze rows of a source whose raw rows are kept as Parquet."""
-    return to_bronze(read_raw_table(spark, raw_dir, name), BY_NAME[name])
+def bronze_from_raw(spark: SparkSession, raw_dir: str, name: str, table: str | None = None) -> DataFrame:
+    """Bronze rows of a source whose raw rows are kept as Parquet, under its own name or that of ``table``."""
+    return to_bronze(read_raw_table(spark, raw_dir, table or name), BY_NAME[name])
 
 
 def load_postings_with_quarantine(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:

@@ -18,14 +18,19 @@ from jobgrid.operators.bronze import bronze_from_raw
 
 
 class SourceTables:
-    """Bronze and silver views over the raw tables in ``source_dir``."""
+    """Bronze and silver views over the raw tables in ``source_dir``.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``postings`` and ``skills`` name the tables read as such, for deliveries
+    of the same form under another name.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, postings: str = "job_postings", skills: str = "job_skills"):
         self.spark = spark
         self.source_dir = source_dir
+        self.stored_as = {"job_postings": postings, "job_skills": skills}
 
     def bronze(self, name: str) -> DataFrame:
-        return bronze_from_raw(self.spark, self.source_dir, name)
+        return bronze_from_raw(self.spark, self.source_dir, name, self.stored_as.get(name, name))
 
     def postings(self, keep_raw: tuple[str, ...] = ()) -> DataFrame:
         """Cleaned postings (as the silver table holds them), plus ``raw_<name>`` columns."""

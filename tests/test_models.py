@@ -85,3 +85,23 @@ def test_skill_recommendations_beat_popularity(spark, sf001):
     top3 = [r[0] for r in train.groupBy("skill").count().orderBy(F.desc("count")).limit(3).collect()]
     base = held.where(F.col("skill").isin(top3)).count() / held.count()
     assert hits >= base
+
+
+def test_planted_skill_gap_is_found_where_it_is(spark):
+    """Made-up postings: many list X, Y and Z, many list none, one small industry lists X and Y only."""
+    full = [(f"f{i}", s) for i in range(300) for s in "XYZ"]
+    short = [(f"s{i}", s) for i in range(30) for s in "XY"]
+    lone = [(f"l{i}", f"Q{i % 5}") for i in range(100)]
+    names = [f"f{i}" for i in range(300)] + [f"s{i}" for i in range(30)] + [f"l{i}" for i in range(100)] + [f"n{i}" for i in range(300)]
+    industries = [(n, "SMALL" if n[0] == "s" else f"BIG {int(n[1:]) % 3}") for n in names]
+    job_skills = spark.createDataFrame(full + short + lone, "job_id string, skill string")
+    gaps = skills_rec.likely_gaps(job_skills, spark.createDataFrame([(n,) for n in names], "job_id string"))
+    assert {(r["job_id"], r["skill"]) for r in gaps.collect()} == {(f"s{i}", "Z") for i in range(30)}
+    found = skills_rec.industry_skill_gaps(job_skills, gaps, spark.createDataFrame(industries, "job_id string, industry string"))
+    assert [tuple(r) for r in found.collect()] == [("SMALL", "Z", 30, 0, 30, 1.0)]
+
+
+def test_skill_gaps_of_partner_postings(spark, sf001):
+    found = skills_rec.posting_skill_gaps(spark, sf001)
+    assert found.columns == ["industry", "skill", "jobs", "listed", "recommended", "gap_share"]
+    assert found.where("listed + recommended > jobs or recommended <= listed").count() == 0
