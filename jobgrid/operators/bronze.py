@@ -19,7 +19,13 @@ from jobgrid.sources.specs import BY_NAME, JOB_POSTINGS, SourceSpec
 
 
 def to_bronze(rows: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Type untyped source rows (text, variant or Parquet scalars) for bronze."""
+    """Type untyped source rows (text, variant or Parquet scalars) for bronze.
+
+    Values that do not parse must fail the job.  Without ANSI mode Spark
+    would turn them into NULL, so such a session is refused.
+    """
+    if str(rows.sparkSession.conf.get("spark.sql.ansi.enabled")).lower() != "true":
+        raise ValueError("set spark.sql.ansi.enabled to true: without it, malformed values would become NULL")
     fields = {f.name: f.dataType for f in rows.schema.fields}
     return rows.select([_typed(F.col(c), fields[c], c in spec.integer_columns).alias(c) for c in spec.columns])
 

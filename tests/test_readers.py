@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from jobgrid.operators.bronze import load_bronze
+from jobgrid.operators.bronze import load_bronze, to_bronze
 from jobgrid.sources.specs import BENEFITS, COMPANIES, COMPANY_INDUSTRIES, JOB_SKILLS
 
 
@@ -80,3 +80,11 @@ def test_truncated_json_fails(spark, scratch_dir):
     write(scratch_dir, "ci.json", '[{"company_id": 1, "industry": "x"}, {"company_id": 2')
     with pytest.raises(Exception):
         load_bronze(spark, scratch_dir, COMPANY_INDUSTRIES).collect()
+
+
+def test_session_that_would_hide_malformed_values_is_refused(spark):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    rows = lenient.createDataFrame([("1", "X")], "job_id string, skill_abr string")
+    with pytest.raises(ValueError, match="ansi"):
+        to_bronze(rows, JOB_SKILLS)
