@@ -4,7 +4,8 @@ A pseudo-random rotation (random signs and Hadamard transforms, three
 times) turns a unit vector; its hash is the signed axis it then lies
 nearest to.  Several tables rotate differently.  A query looks into the
 buckets of its nearest axes in every table, and all candidates there are
-ranked by their exact inner product.
+ranked by their exact inner product.  Where these are too few, the query is
+compared with every vector.
 """
 
 from __future__ import annotations
@@ -74,29 +75,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 12
-) -> DataFrame:
-    """The ``k`` nearest other rows found for each query row, by inner product in double precision.
-
-    ``vectors`` has ``vec_id`` and ``embedding``, all of one length.  Returns
-    query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
-    Vectors without a direction take no part.  Of equal vectors only the
-    ``k + 1`` smallest IDs can be among the nearest, so the index holds no
-    more of them.  With 128 signed axes, 8 tables
-    and 12 probes find over 0.95 of the true neighbours even among vectors
-    without any structure.  Rows sharing a vec_id count as one vector each,
-    and do not find each other.
-    """
-    rows = stored(
-        vectors.where(usable("embedding")).select(
-            F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), is_query.alias("asks")
-        )
-    )
-    copies = Window.partitionBy("vector").orderBy("id")
-    distinct = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
-    index = stored(_hashed(distinct, tables, 1))
-    queries = stored(_hashed(rows.where("asks").select("id", "vector"), tables, probes))
+def _ranked_within_buckets(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` best of all that a query's buckets hold; both tables have ``(id, vector, bucket)``."""
 
     def split(hashed: DataFrame, side: str) -> DataFrame:
         return hashed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_ROWS).cast("int").alias(side))
@@ -146,6 +126,41 @@ def nearest_neighbours(
     return _best(near.distinct(), k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
+def nearest_neighbours(
+    vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 12
+) -> DataFrame:
+    """The ``k`` nearest other rows found for each query row, by inner product in double precision.
+
+    ``vectors`` has ``vec_id`` and ``embedding``, all of one length.  Returns
+    query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
+    Vectors without a direction take no part.  Of equal vectors only the
+    ``k + 1`` smallest IDs can be among the nearest, so the index holds no
+    more of them.  With 128 signed axes, 8 tables
+    and 12 probes find over 0.95 of the true neighbours even among vectors
+    without any structure.  A query whose buckets hold fewer than ``k`` others is
+    compared with all vectors instead, so it gets fewer only where there are
+    no more.  Rows sharing a vec_id count as one vector each,
+    and do not find each other.
+    """
+    rows = stored(
+        vectors.where(usable("embedding")).select(
+            F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), is_query.alias("asks")
+        )
+    )
+    copies = Window.partitionBy("vector").orderBy("id")
+    distinct = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
+    index = stored(_hashed(distinct, tables, 1))
+    queries = stored(_hashed(rows.where("asks").select("id", "vector"), tables, probes))
+
+    found = stored(_ranked_within_buckets(index, queries, k))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = stored(rows.where("asks").select("id", "vector").join(full, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    whole = _ranked_within_buckets(*(side.withColumn("bucket", F.lit(0)) for side in (distinct, short)), k)
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(whole)
+
+
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding, among all embeddings."""
     embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")

@@ -36,3 +36,13 @@ def test_few_or_no_candidates(spark):
     some = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 0.1], "")], VECTORS)
     assert [(r["query_id"], r["vec_id"]) for r in nearest_neighbours(some, F.lit(True)).orderBy("query_id").collect()] == [(0, 1), (1, 0)]
     assert nearest_neighbours(some.where("false"), F.lit(True)).count() == 0
+
+
+def test_small_tables_give_every_neighbour_there_is(spark):
+    matrix = np.random.default_rng(5).normal(size=(10, 64))
+    rows = [(i, [float(x) for x in v], "") for i, v in enumerate(matrix.astype(np.float32))]
+    found = nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.lit(True)).collect()
+    scores = matrix.astype(np.float32).astype(np.float64) @ matrix.astype(np.float32).astype(np.float64).T
+    for query in range(10):
+        own = [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])]
+        assert own == [i for i in np.argsort(-scores[query]).tolist() if i != query]
