@@ -27,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that occur in an earlier place up to one edit."""
+    """All documents, without lines that occur in an earlier place, up to a few edits."""
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
