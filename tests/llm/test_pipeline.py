@@ -24,3 +24,10 @@ def test_odd_tables(spark, sf0001):
     for docs in (spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([], DOCUMENTS)):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, docs, sf0001).collect()
+
+
+def test_documents_without_an_id_stay(spark, sf0001):
+    rows = [(None, "a clean text of seven words here", "en", "s", 32), (3, "some other words that nobody wrote before", "en", "s", 41)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix_sources):
+        assert {r["doc_id"] for r in stage(spark, docs, sf0001).collect()} == {None, 3}
