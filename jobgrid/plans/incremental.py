@@ -25,10 +25,14 @@ from jobgrid.operators.bronze import to_bronze
 from jobgrid.sources.files import csv_reader, json_reader
 from jobgrid.sources.specs import SOURCES, SourceSpec
 
+#: Files count however much older than the newest one they are; by default Spark skips those a week older.
+ANY_AGE = "36500d"
+
 
 def file_stream(spark: SparkSession, spec: SourceSpec, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed bronze rows of the files arriving in ``landing_dir``, as a stream."""
     reader = csv_reader(spark, spec, stream=True) if spec.fmt == "csv" else json_reader(spark, spec, stream=True)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return to_bronze(reader.load(landing_dir), spec)

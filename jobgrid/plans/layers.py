@@ -87,11 +87,15 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{max(complete)}" if complete else None
 
 
-def publish(spark: SparkSession, table: str, version: str, schema: StructType) -> None:
-    """Mark a version complete and let the catalog's table point to it."""
+def mark_complete(spark: SparkSession, version: str) -> None:
     marker, files = _path(spark, f"{version}/{_COMPLETE}")
     if not files.exists(marker):
         files.create(marker).close()
+
+
+def publish(spark: SparkSession, table: str, version: str, schema: StructType) -> None:
+    """Mark a version complete and let the catalog's table point to it."""
+    mark_complete(spark, version)
     if spark.catalog.tableExists(table) and spark.table(table).schema == schema:
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
     else:
