@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgrid.functions import clean_title
+from jobgrid.operators.common import checkpoint_folder, stored
+from jobgrid.operators.keys import KeyColumn, key_counts, summarize_keys
 from jobgrid.operators.validation import posting_violations
-from jobgrid.sources.specs import JOB_POSTINGS
 from jobgrid.sources.files import read_raw_table
+from jobgrid.sources.specs import JOB_POSTINGS
 
 # A text that is empty or holds only white space (spaces, tabs, line breaks).
 BLANK = r"^\s*$"
@@ -81,3 +85,31 @@ def title_normalization_map(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .select("raw_title", clean_title("raw_title").alias("cleaned"), "rows")
     )
+
+
+# The documented keys between the sources.  A posting's company_name holds the company ID.
+SOURCE_KEYS = [
+    KeyColumn("companies", "company_id", "company", owner=True, numeric=True),
+    KeyColumn("job_postings", "company_name", "company", numeric=True),
+    KeyColumn("company_industries", "company_id", "company", numeric=True),
+    KeyColumn("company_specialities", "company_id", "company", numeric=True),
+    KeyColumn("employee_counts", "company_id", "company", numeric=True),
+    KeyColumn("job_postings", "job_id", "posting", owner=True),
+    KeyColumn("benefits", "job_id", "posting"),
+    KeyColumn("job_industries", "job_id", "posting"),
+    KeyColumn("job_skills", "job_id", "posting"),
+]
+
+
+def check_table_keys(spark: SparkSession, source_dir: str, unmatched_path: str | None = None) -> DataFrame:
+    """Rows, missing, repeated and unmatched keys of every column that links the eight sources.
+
+    The unmatched keys themselves go to a table at ``unmatched_path``, with
+    the number of rows holding each; by default to a new folder below the
+    session's checkpoint folder.
+    """
+    tables = {name: read_raw_table(spark, source_dir, name) for name in {c.table for c in SOURCE_KEYS}}
+    counts = stored(key_counts(tables, SOURCE_KEYS))
+    unmatched = counts.where("referring AND NOT matched AND key IS NOT NULL").select("table_name", "column_name", "key", "n_rows")
+    unmatched.write.parquet(unmatched_path or f"{checkpoint_folder(spark)}/unmatched-keys-{uuid.uuid4()}")
+    return summarize_keys(spark, counts, SOURCE_KEYS)
