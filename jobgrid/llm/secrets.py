@@ -26,7 +26,7 @@ KNOWN_FORMS = (
     (
         "assign",
         re.compile(
-            r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+            r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
         ),
         2,
         8,

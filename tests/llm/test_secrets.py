@@ -24,6 +24,7 @@ TEXTS = [
     "key Qz7Xv9Kp2Wm4Rt8Yb3Nc6Jd1Hg5Fs0L in the text",
     "id 123e4567-e89b-12d3-a456-426614174000 is public",
     "internationalization_of_documentation_standards",
+    "\u017fecret=longenough12 to\u212aen=longenough12 TOKEN=longenough12",
     "word " * 30_000 + "token=" + "ab12" * 20_000,
 ]
 
