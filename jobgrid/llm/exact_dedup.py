@@ -87,15 +87,16 @@ def mark_duplicates(documents: DataFrame, bucket_entries: int = 1_000_000) -> Da
     One row per input row: doc_id, keep_id (the document that stays),
     group_size, kept, text_sha256 (of the lower-cased text).  NULL and empty
     texts are copies of each other.  A repeated ``doc_id`` with the same text
-    counts as often as it occurs, and each of its rows may be kept.  Other
-    columns are ignored; an empty table gives an empty result.
+    counts as often as it occurs, and each of its rows may be kept.  A row
+    without a ``doc_id`` is kept only if no copy has one.  Other columns are
+    ignored; an empty table gives an empty result.
     """
     index = build_index(documents, bucket_entries)
     found = documents.select("doc_id", _body("text").alias("body")).select(
         "doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256")
     )
     return found.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 

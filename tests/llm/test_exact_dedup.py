@@ -38,3 +38,9 @@ def test_buckets_hold_no_more_than_allowed_and_own_separate_ranges(spark, docume
 
 def test_empty_table(spark, documents):
     assert mark_duplicates(documents([])).count() == 0
+
+
+def test_rows_without_an_id_go_before_others(spark, documents):
+    rows = [(None, "a", None), (3, "A", None), (None, "b", None), (None, "B", None)]
+    found = [(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in mark_duplicates(documents(rows)).collect()]
+    assert sorted(found, key=str) == sorted([(None, 3, 2, False), (3, 3, 2, True), (None, None, 2, True), (None, None, 2, True)], key=str)
