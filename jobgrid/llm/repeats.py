@@ -160,10 +160,13 @@ def without_repeats(documents: DataFrame, reach: int = 200) -> DataFrame:
     Strings lie within one text, are compared as UTF-8 bytes, and count as
     they are in the input; every occurrence goes, the first one too.  NULL
     counts as empty.  Rows that share a ``doc_id`` should share their text,
-    and repeat each other.  Other columns are ignored.
+    and repeat each other; rows without one may differ.  Other columns are
+    ignored.
     """
-    # An ID that is never NULL keeps both uses below on one shuffle of the texts.
-    named = documents.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # An ID that is never NULL keeps both uses below on one shuffle of the texts; without one, the text names the row.
+    text = F.coalesce("text", F.lit(""))
+    unnamed = F.xxhash64(text).bitwiseOR(F.lit(-(1 << 63)))
+    named = documents.select(F.coalesce("doc_id", unnamed).alias("doc_id"), text.alias("text"), F.col("doc_id").alias("own_id"))
     entry, trigger = Window.partitionBy("trigger", "content"), Window.partitionBy("trigger")
     known = (
         _parsed(named, reach)
@@ -190,8 +193,7 @@ def without_repeats(documents: DataFrame, reach: int = 200) -> DataFrame:
     )
     wholly = shared.where("whole").select("doc_id", F.struct("start", "length", F.lit(None).cast("array<int>").alias("offsets")).alias("found"))
     found = wholly.unionByName(partly).groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-    cut = _cut(texts.join(found, "doc_id", "left").select("doc_id", "text", "found"), reach)
-    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
+    return _cut(texts.join(found, "doc_id", "left").select("own_id", "text", "found"), reach)
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

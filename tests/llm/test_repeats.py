@@ -45,6 +45,15 @@ def test_removes_what_plain_search_finds(spark, documents):
     assert without_repeats(documents([])).count() == 0
 
 
+def test_rows_without_an_id(spark, documents):
+    shared = corpus(4)[30][1][:50] + "".join(chr(97 + i * i % 26) + str(i) for i in range(100))
+    texts = [f"first {shared} one", f"second {shared} two", f"second {shared} two", "alone", None]
+    found = without_repeats(documents([(None, t, None) for t in texts])).collect()
+    expected = [r[1:] for r in plain([(i, t, None) for i, t in enumerate(texts)], 200)]
+    assert all(r[0] is None for r in found)
+    assert sorted((*r[1:4], bytes(r[4])) for r in found) == sorted(expected) and max(e[1] for e in expected) > 200
+
+
 def test_long_texts_in_parts_give_the_same_strings(monkeypatch):
     """Phrases may end at a part's border, but cover each string once with its trigger."""
     data = pa.array([t for _, t, _ in corpus(2)] + ["".join(t or "" for _, t, _ in corpus(3))])
