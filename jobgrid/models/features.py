@@ -35,15 +35,20 @@ def company_industry_sets(company_industries: DataFrame) -> DataFrame:
 
 def salary_rows(postings: DataFrame, company_industries: DataFrame) -> DataFrame:
     """Current postings with model inputs and, where known, the yearly USD salary label."""
-    cur = current_postings(postings)
+    return salary_features(current_postings(postings), company_industries)
+
+
+def salary_features(postings: DataFrame, company_industries: DataFrame) -> DataFrame:
+    """Every given posting with model inputs and, where known, the yearly USD salary label."""
     known = (
         F.col("max_salary").isNotNull()
         & (F.col("currency") == "USD")
         & F.col("pay_period").isin(*ANNUAL_FACTORS)
     )
-    rows = cur.select(
+    rows = postings.select(
         "job_id",
         "company_id",
+        "listed_time",
         "title",
         F.coalesce(words("title"), F.array().cast("array<string>")).alias("title_words"),
         F.coalesce("formated_experience_level", F.lit("UNKNOWN")).alias("experience"),

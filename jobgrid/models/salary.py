@@ -5,8 +5,9 @@ hashed title words, the company's industries, and one-hot experience
 level, work type and state.  The feature space is kept near a thousand
 columns so Spark ML solves the normal equations from one distributed pass
 over the rows; the ridge strength is chosen on a held-out split
-(``TrainValidationSplit``).  ``salary_prediction_model`` fills in salaries
-for postings that publish none.
+(``TrainValidationSplit``).  What the regression misses for a title on
+average is then added, the more of it the more postings the title has.
+``salary_prediction_model`` fills in salaries for postings that publish none.
 """
 
 from __future__ import annotations
@@ -78,9 +79,22 @@ def fit_salary_model(rows: DataFrame, seed: int = 42) -> PipelineModel:
     return PipelineModel(stages=featurize.stages + [search.fit(vectors).bestModel])
 
 
-def predict_salary(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def title_corrections(model: PipelineModel, rows: DataFrame, weight: float = 10.0) -> DataFrame:
+    """``(title, correction)``: the regression's mean error in log salary on a title's rows.
+
+    It counts in full for a title with many rows, and half for one with ``weight`` rows.
+    """
+    missed = model.transform(training_rows(rows)).where("title IS NOT NULL").select("title", (F.col("log_salary") - F.col("prediction")).alias("missed"))
+    return materialize(missed.groupBy("title").agg((F.sum("missed") / (F.count("*") + weight)).alias("correction")))
+
+
+def predict_salary(model: PipelineModel, rows: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """Rows with ``predicted_annual_max`` (yearly USD)."""
-    return model.transform(rows).withColumn("predicted_annual_max", F.exp("prediction"))
+    predicted = model.transform(rows)
+    if corrections is None:
+        return predicted.withColumn("predicted_annual_max", F.exp("prediction"))
+    full = F.col("prediction") + F.coalesce("correction", F.lit(0.0))
+    return predicted.join(corrections, "title", "left").withColumn("predicted_annual_max", F.exp(full))
 
 
 def salary_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,6 +103,6 @@ def salary_prediction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = materialize(salary_rows(t.postings(), t.company_industries()))
     model = fit_salary_model(rows)
     missing = rows.where(F.col("salary_missing"))
-    return predict_salary(model, missing).select(
+    return predict_salary(model, missing, title_corrections(model, rows)).select(
         "job_id", "title", "experience", "work_type", "state", "industries", "predicted_annual_max"
     )

@@ -1,7 +1,7 @@
 """Predict a posting's formatted work type from its title and description.
 
-Words of the raw title (bracketed tags such as "[Contract]" included) and
-of the description are hashed into term frequencies, weighted by inverse
+Words of the raw title (bracketed tags such as "[Contract]" included), the
+title as a whole, and words of the description are hashed into term frequencies, weighted by inverse
 document frequency, and fed to a multinomial logistic regression whose
 regularisation is chosen on a held-out split; every stage is a
 distributed Spark ML estimator.  ``work_type_classifier`` labels postings
@@ -30,9 +30,15 @@ def text_rows(postings: DataFrame) -> DataFrame:
 
     ``postings`` are cleaned postings carrying ``raw_title``.
     """
-    cur = current_postings(postings)
-    text = F.concat_ws(" ", F.coalesce("raw_title", F.lit("")), F.coalesce("description", F.lit("")))
-    return cur.select("job_id", "title", "formatted_work_type", words(text).alias("tokens"))
+    return text_features(current_postings(postings))
+
+
+def text_features(postings: DataFrame) -> DataFrame:
+    """Every given posting with its tokens; those of the title are marked, so that the description cannot drown them."""
+    named = words(F.coalesce("raw_title", F.lit("")))
+    whole = F.array(F.concat(F.lit("title="), F.array_join(named, " ")))
+    tokens = F.concat(F.transform(named, lambda w: F.concat(F.lit("title:"), w)), whole, words(F.coalesce("description", F.lit(""))))
+    return postings.select("job_id", "listed_time", "title", "formatted_work_type", tokens.alias("tokens"))
 
 
 REG_GRID = (0.01, 0.1, 1.0)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from jobgrid.models import salary, skills_rec, titles, work_type
@@ -64,7 +68,7 @@ def test_work_type_model_not_worse_than_majority(spark, sf001):
 def test_title_clusters_group_shared_words(spark, sf001):
     t = SourceTables(spark, sf001)
     rows = title_skill_rows(t.postings(), t.skills())
-    model = titles.fit_title_clusters(rows, k=12)
+    model = titles.fit_title_clusters(rows)
     assigned = {r["title"]: r["cluster"] for r in model.transform(rows).collect()}
     assert len(set(assigned.values())) > 1
     # Titles differing only by a seniority word usually share a cluster.
@@ -105,3 +109,43 @@ def test_skill_gaps_of_partner_postings(spark, sf001):
     found = skills_rec.posting_skill_gaps(spark, sf001)
     assert found.columns == ["industry", "skill", "jobs", "listed", "recommended", "gap_share"]
     assert found.where("listed + recommended > jobs or recommended <= listed").count() == 0
+
+
+def test_large_groups_of_titles_are_kept_apart(spark):
+    """Made-up titles: twelve groups share words and skills within, none across."""
+    rng = random.Random(1)
+    rows, group = [], {}
+    for g in range(12):
+        words = [f"w{chr(97 + g)}x{chr(97 + i)}" for i in range(8)]
+        seen = set()
+        while len(seen) < 25:
+            seen.add(" ".join(rng.sample(words, rng.choice([2, 3, 4]))).upper())
+        for title in sorted(seen):
+            group[title] = g
+            rows.append((str(len(rows)), title, f"s{g}x{rng.randrange(3)}"))
+    df = spark.createDataFrame(rows, "job_id string, title string, skill_abr string")
+    found = titles.clustered_titles(df.select("job_id", "title"), df.select("job_id", "skill_abr")).collect()
+    assert {r["title"] for r in found} == set(group)
+    members = {}
+    for r in found:
+        members.setdefault((r["cluster"], r["family"]), []).append(group[r["title"]])
+    assert len({name for _, name in members}) == len({cluster for cluster, _ in members}) == len(members)
+    pairs = [a == b for own in members.values() for a, b in itertools.combinations(own, 2)]
+    assert sum(pairs) >= 0.8 * len(pairs) and len(group) >= 5 * len(members)
+
+
+def test_cluster_salaries_equal_plain_quantiles(spark, odd_dir):
+    found = titles.title_cluster_salary(spark, odd_dir).collect()
+    postings = SourceTables(spark, odd_dir, postings="partner_postings", skills="partner_skills").postings()
+    factor = {"YEARLY": 1, "MONTHLY": 12, "BIWEEKLY": 26, "WEEKLY": 52, "HOURLY": 2080}
+    amounts = {}
+    for title, salary, currency, period in postings.select("title", "max_salary", "currency", "pay_period").collect():
+        if title is not None and salary is not None and currency == "USD" and period in factor:
+            amounts.setdefault(title, []).append(salary * factor[period])
+    assert sorted(t for r in found for t in r["titles"]) == sorted(amounts)
+    assert len({r["cluster"] for r in found}) == len(found)
+    for r in found:
+        own = sorted(a for t in r["titles"] for a in amounts[t])
+        assert r["titles"] == sorted(r["titles"], key=str.encode) and r["postings"] == len(own)
+        assert (r["min_annual"], r["max_annual"]) == (own[0], own[-1])
+        assert np.allclose([r["q25_annual"], r["median_annual"], r["q75_annual"]], np.quantile(own, [0.25, 0.5, 0.75]))
