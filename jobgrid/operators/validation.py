@@ -7,7 +7,7 @@ safe to type and writes the rest aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgrid.functions import is_boolean_text, is_decimal_text
@@ -49,6 +49,16 @@ def posting_violations(raw_postings: DataFrame) -> DataFrame:
     )
 
 
+def broken_typing_rules() -> Column:
+    """The typing rules that a raw posting breaks, as ``rule:column``; empty if its text can be typed.
+
+    A minimum above the maximum salary is reported by ``posting_violations``,
+    but both are numbers, so it is no typing error.
+    """
+    found = [F.when(condition, F.lit(f"{rule}:{column}")) for rule, column, condition in _rules() if rule != "salary_range"]
+    return F.filter(F.array(*found), lambda rule: rule.isNotNull())
+
+
 def split_postings(raw_postings: DataFrame, quarantine_path: str) -> DataFrame:
     """Write rule-breaking rows to ``quarantine_path``; return the clean rows.
 

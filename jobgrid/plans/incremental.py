@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,13 +29,13 @@ from jobgrid.sources.specs import SOURCES, SourceSpec
 ANY_AGE = "36500d"
 
 
-def file_stream(spark: SparkSession, spec: SourceSpec, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed bronze rows of the files arriving in ``landing_dir``, as a stream."""
+def raw_stream(spark: SparkSession, spec: SourceSpec, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Untyped rows of the files arriving in ``landing_dir``, as a stream."""
     reader = csv_reader(spark, spec, stream=True) if spec.fmt == "csv" else json_reader(spark, spec, stream=True)
     reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return to_bronze(reader.load(landing_dir), spec)
+    return reader.load(landing_dir)
 
 
 def start_load(
@@ -46,13 +46,16 @@ def start_load(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     continuous: bool = False,
+    accept: Column | None = None,
 ) -> StreamingQuery:
     """Start loading new files of ``spec`` into the Parquet table at ``table_path``.
 
     By default the query takes everything that has arrived and stops
     (``availableNow``); with ``continuous`` it keeps watching the folder.
+    Rows that do not meet ``accept``, a condition on the raw text, are left out.
     """
-    stream = file_stream(spark, spec, landing_dir, max_files_per_trigger)
+    raw = raw_stream(spark, spec, landing_dir, max_files_per_trigger)
+    stream = to_bronze(raw if accept is None else raw.where(accept), spec)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", table_path)
@@ -84,14 +87,16 @@ def read_loaded(spark: SparkSession, spec: SourceSpec, table_path: str) -> DataF
     return spark.read.schema(spec.bronze_schema()).parquet(table_path)
 
 
-def load_many(spark: SparkSession, loads: list[tuple[SourceSpec, str, str, str]]) -> None:
+def load_many(spark: SparkSession, loads: list[tuple[SourceSpec, str, str, str]], accept: dict[str, Column] | None = None) -> None:
     """Run several ``(spec, landing_dir, table_path, checkpoint_dir)`` loads concurrently.
 
+    ``accept`` names conditions for the rows of some sources, see :func:`start_load`.
+
     The loads are independent streams, so they share the cluster instead
     of waiting for each other; the first failure is raised once all have
     stopped.
     """
-    queries = [start_load(spark, spec, landing, table, checkpoint) for spec, landing, table, checkpoint in loads]
+    queries = [start_load(spark, *load, accept=(accept or {}).get(load[0].name)) for load in loads]
     for q in queries:
         q.awaitTermination()
     for q in queries:

@@ -16,6 +16,10 @@ figure can also lose rows: a title's postings at companies without an
 industry, when such a company gets one.  It is counted anew, for the titles
 concerned.
 
+Postings whose text cannot be typed would stop the load.  On request they are
+set aside instead, each once, with the rules they break; corrected rows come
+in again with a later file.
+
 The namespaces are those of :mod:`jobgrid.plans.layers`, but a prefix belongs
 to one way of refreshing: here all four gold tables follow every arrival.
 """
@@ -27,7 +31,8 @@ from pyspark.sql import functions as F
 
 from jobgrid.functions import to_integer
 from jobgrid.operators.silver import SILVER_JOBS
-from jobgrid.plans.incremental import ANY_AGE
+from jobgrid.operators.validation import broken_typing_rules
+from jobgrid.plans.incremental import ANY_AGE, raw_stream
 from jobgrid.plans.layers import (
     Layout,
     create_layers,
@@ -44,6 +49,7 @@ POSTING_COUNTS = f"company_id long, title string, formatted_work_type string, {M
 COMPANY_LABELS = "kind string, company_id long, label string, listed long, batch long"
 #: ``kind`` is industry, size or work_type; unlisted holds postings whose company has no industry.
 TOTALS = f"kind string, title string, label string, {MEASURES}, batch long"
+QUARANTINE = "job_postings_quarantine"
 GOLD_TABLES = [
     "fact_job_analysis_by_industry",
     "fact_postings_by_company_size",
@@ -61,6 +67,31 @@ def _new_rows(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(folder)
 
 
+def load_bronze_with_quarantine(spark: SparkSession, layout: Layout, landing_root: str) -> None:
+    """Load new files into bronze, and postings with typing errors into the quarantine table.
+
+    Both read the same files and remember by themselves which they have
+    read, so a stop between them neither loses nor repeats a row.
+    """
+    load_bronze_layer(spark, layout, landing_root, accept={"job_postings": F.size(broken_typing_rules()) == 0})
+    folder = layout.folder("bronze", QUARANTINE)
+    version = current_version(spark, folder) or new_version(folder)
+    spec = next(s for s in SOURCES if s.name == "job_postings")
+    raw = raw_stream(spark, spec, f"{landing_root}/{spec.name}")
+    bad = raw.select("*", broken_typing_rules().alias("broken_rules"), F.col("_metadata.file_name").alias("source_file")).where("size(broken_rules) > 0")
+    writer = bad.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", layout.checkpoint(QUARANTINE, version)).start(version)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    publish(spark, layout.table("bronze", QUARANTINE), version, bad.schema)
+
+
+def quarantined_postings(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The raw postings set aside so far, with ``broken_rules`` and the file that brought them."""
+    return spark.read.schema(spark.table(layout.table("bronze", QUARANTINE)).schema).parquet(current_version(spark, layout.folder("bronze", QUARANTINE)))
+
+
 def append_silver(spark: SparkSession, layout: Layout) -> None:
     """Clean the bronze rows that are new since the last run and append them to all eight silver tables."""
     queries = []
@@ -242,14 +273,21 @@ def gold_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     )
 
 
-def refresh_layers_incrementally(spark: SparkSession, landing_root: str, location: str, prefix: str = "jobgrid") -> DataFrame:
+def refresh_layers_incrementally(
+    spark: SparkSession, landing_root: str, location: str, prefix: str = "jobgrid", quarantine: bool = False
+) -> DataFrame:
     """Carry newly arrived files of ``landing_root/<source>`` through all layers; return the gold rows.
 
-    ``location`` is the folder that holds the namespaces.
+    ``location`` is the folder that holds the namespaces.  With
+    ``quarantine`` postings with typing errors are set aside; without it they
+    fail the run.
     """
     layout = Layout(prefix, location.rstrip("/"))
     create_layers(spark, layout)
-    load_bronze_layer(spark, layout, landing_root)
+    if quarantine:
+        load_bronze_with_quarantine(spark, layout, landing_root)
+    else:
+        load_bronze_layer(spark, layout, landing_root)
     append_silver(spark, layout)
     follow_gold(spark, layout)
     return gold_rows(spark, layout)

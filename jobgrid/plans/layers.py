@@ -27,7 +27,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,19 +111,22 @@ def create_layers(spark: SparkSession, layout: Layout) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION '{layout.location}/{name}'")
 
 
-def load_bronze_layer(spark: SparkSession, layout: Layout, landing_root: str, full_refresh: bool = False) -> None:
+def load_bronze_layer(
+    spark: SparkSession, layout: Layout, landing_root: str, full_refresh: bool = False, accept: dict[str, Column] | None = None
+) -> None:
     """Load newly arrived files of every source into its bronze table.
 
     The eight sources load concurrently, each into its table's current
     version.  A full refresh loads every file again, into a new version
-    with its own progress tracking.
+    with its own progress tracking.  ``accept`` names, for some sources, the
+    condition that raw rows must meet; others are left out.
     """
     loads = []
     for spec in SOURCES:
         folder = layout.folder("bronze", spec.name)
         version = (None if full_refresh else current_version(spark, folder)) or new_version(folder)
         loads.append((spec, f"{landing_root}/{spec.name}", version, layout.checkpoint(spec.name, version)))
-    load_many(spark, loads)
+    load_many(spark, loads, accept)
     for spec, _, version, _ in loads:
         publish(spark, layout.table("bronze", spec.name), version, spec.bronze_schema())
 

@@ -12,7 +12,13 @@ from jobgrid.operators import gold
 from jobgrid.operators.bronze import load_bronze
 from jobgrid.operators.silver import SILVER_JOBS
 from jobgrid.plans import incremental_layers
-from jobgrid.plans.incremental_layers import GOLD_TABLES, append_silver, gold_rows, refresh_layers_incrementally
+from jobgrid.plans.incremental_layers import (
+    GOLD_TABLES,
+    append_silver,
+    gold_rows,
+    quarantined_postings,
+    refresh_layers_incrementally,
+)
 from jobgrid.plans.layers import Layout, create_layers, current_version, load_bronze_layer
 from jobgrid.sources.specs import BY_NAME
 from tests.sources import FIRST, posting_csv, write, write_sources
@@ -100,3 +106,23 @@ def test_run_stopped_between_layers_or_within_gold_is_resumed(spark, scratch_dir
     write(f"{landing}/company_industries", "b.json", json.dumps([{"company_id": 3, "industry": "Late"}]))
     assert collected(refresh_layers_incrementally(spark, landing, location, "stopped")) == rebuilt(spark, landing)
     assert spark.table("stopped_silver.job_postings").count() == len(FIRST) + 30
+
+
+def test_postings_with_typing_errors_wait_until_corrected(spark, scratch_dir):
+    landing, location = f"{scratch_dir}/landing", f"{scratch_dir}/wh"
+    layout = Layout("aside", location)
+    write_sources(landing, FIRST)
+    # Made up: one row breaks two rules, one repeats; a minimum above the maximum is no typing error.
+    bad = {"job_id": "50", "title": "Cook", "formatted_work_type": "Contract", "listed_time": "unknown", "views": "many"}
+    odd = {"job_id": "51", "title": "Cook", "formatted_work_type": "Contract", "min_salary": "9", "max_salary": "1"}
+    write(f"{landing}/job_postings", "bad.csv", posting_csv([bad, bad, odd]))
+    for _ in range(2):
+        refresh_layers_incrementally(spark, landing, location, "aside", quarantine=True)
+        held = quarantined_postings(spark, layout).collect()
+        assert [(r["job_id"], sorted(r["broken_rules"]), r["source_file"]) for r in held] == [("50", ["number:views", "time:listed_time"], "bad.csv")] * 2
+    write(f"{landing}/job_postings", "corrected.csv", posting_csv([bad | {"listed_time": "1700000000000", "views": "3"}]))
+    found = collected(refresh_layers_incrementally(spark, landing, location, "aside", quarantine=True))
+    assert quarantined_postings(spark, layout).count() == 2
+    os.remove(f"{landing}/job_postings/bad.csv")
+    write(f"{landing}/job_postings", "odd.csv", posting_csv([odd]))
+    assert found == rebuilt(spark, landing)
