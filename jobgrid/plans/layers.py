@@ -136,6 +136,13 @@ def bronze_frames(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return {s.name: read_loaded(spark, s, current_version(spark, layout.folder("bronze", s.name))) for s in SOURCES}
 
 
+def silver_frame(spark: SparkSession, layout: Layout, source: str) -> DataFrame:
+    """Committed silver rows that came from ``source``."""
+    spec = next(s for s in SOURCES if s.name == source)
+    schema = SILVER_JOBS[source](spark.createDataFrame([], spec.bronze_schema())).schema
+    return spark.read.schema(schema).parquet(current_version(spark, layout.folder("silver", spec.silver_table)))
+
+
 def write_tables(spark: SparkSession, layout: Layout, layer: str, writes: list[tuple[str, DataFrame, bool]]) -> None:
     """Write ``(name, frame, replace)`` as tables of a layer, in concurrent Spark jobs.
 
