@@ -114,7 +114,7 @@ def _suffixes(texts: DataFrame, reach: int) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, asked in zip(*batch.columns):
+            for doc_id, text, asked in zip(*batch.columns[:3]):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
                 for phrase in asked.as_py():
                     # Neighbouring phrases overlap in what they read, so each is hashed by itself.
@@ -163,7 +163,7 @@ def without_repeats(documents: DataFrame, reach: int = 200) -> DataFrame:
     and repeat each other; rows without one may differ.  Other columns are
     ignored.
     """
-    # An ID that is never NULL keeps both uses below on one shuffle of the texts; without one, the text names the row.
+    # The ID to join on is never NULL: without one, the text names the row.
     text = F.coalesce("text", F.lit(""))
     unnamed = F.xxhash64(text).bitwiseOR(F.lit(-(1 << 63)))
     named = documents.select(F.coalesce("doc_id", unnamed).alias("doc_id"), text.alias("text"), F.col("doc_id").alias("own_id"))
@@ -178,11 +178,12 @@ def without_repeats(documents: DataFrame, reach: int = 200) -> DataFrame:
     )
     shared = stored(known.select("doc_id", "start", "length", "trigger", F.expr("copies > 1").alias("whole"), F.expr("example AND open").alias("asked")))
 
+    # Both uses read the same columns, so that Spark shuffles the texts once.
     texts = named.repartition("doc_id")
     asked = shared.where("asked").groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "trigger")).alias("asked"))
     equal = Window.partitionBy("trigger", "suffix")
     partly = (
-        _suffixes(texts.join(asked, "doc_id").select("doc_id", "text", "asked"), reach)
+        _suffixes(texts.join(asked, "doc_id").select("doc_id", "text", "asked", "own_id"), reach)
         .repartition("trigger")
         .select("trigger", "doc_id", "start", F.posexplode("suffixes").alias("offset", "suffix"))
         .withColumn("n", F.count("*").over(equal))
