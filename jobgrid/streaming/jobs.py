@@ -1,7 +1,8 @@
 """Streaming jobs over postings and headcount snapshots arriving as files.
 
 Every job reads its landing folder as a file stream in arrival order
-(``maxFilesPerTrigger`` bounds each micro-batch), keeps its progress in a
+(``max_files_per_trigger`` bounds each micro-batch; one task reads each file, so many
+small files spread over the cluster), keeps its progress in a
 checkpoint, and maintains a merge-on-read keyed result table
 (:class:`~jobgrid.streaming.snapshots.KeyedTable`).  By default a job
 processes everything that has arrived and stops (``availableNow``), which
@@ -94,14 +95,14 @@ def stream_postings_by_industry(
 
 
 def stream_hourly_posting_counts(
-    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet"
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Postings per tumbling UTC listing hour; late rows update their hour.
 
     No watermark is set, so no row is ever dropped for arriving late; the
     state holds one count per hour that has been seen.
     """
-    postings = silver_job_postings(source_stream(spark, JOB_POSTINGS, landing_dir, fmt), ("job_id", "listed_time"))
+    postings = silver_job_postings(source_stream(spark, JOB_POSTINGS, landing_dir, fmt, max_files_per_trigger), ("job_id", "listed_time"))
     counts = (
         postings.where(F.col("listed_time").isNotNull())
         .groupBy(F.window("listed_time", "1 hour").alias("w"))
