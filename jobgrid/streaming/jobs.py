@@ -74,13 +74,14 @@ def stream_postings_by_industry(
     sink_dir: str,
     checkpoint_dir: str,
     fmt: str = "parquet",
+    max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Per-industry posting counts kept current as postings arrive.
 
     ``company_industries`` is the static silver table; each arriving
     posting is joined to it by numeric company ID (inner, fan-out kept).
     """
-    postings = silver_job_postings(source_stream(spark, JOB_POSTINGS, landing_dir, fmt), ("job_id", "company_id"))
+    postings = silver_job_postings(source_stream(spark, JOB_POSTINGS, landing_dir, fmt, max_files_per_trigger), ("job_id", "company_id"))
     labels = industry_labels(company_industries)
     counts = (
         postings.where(F.col("company_id").isNotNull())
