@@ -117,11 +117,11 @@ def stream_hourly_posting_counts(
 
 
 def stream_upsert_current_postings(
-    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet"
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Current version of every posting, merged micro-batch by micro-batch."""
     postings = silver_job_postings(
-        source_stream(spark, JOB_POSTINGS, landing_dir, fmt), tuple(CURRENT_COLUMNS) + ("close_time",)
+        source_stream(spark, JOB_POSTINGS, landing_dir, fmt, max_files_per_trigger), tuple(CURRENT_COLUMNS) + ("close_time",)
     )
     table = KeyedTable(sink_dir, current_versions)
     _run(postings, "upsert_postings", checkpoint_dir, table.as_batch_writer(), "append")
@@ -145,13 +145,13 @@ def silver_job_postings_schema() -> StructType:
 
 
 def stream_latest_headcount(
-    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet"
+    spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str, fmt: str = "parquet", max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Each company's latest headcount, kept current as snapshots arrive.
 
     ``time_recorded`` is read as Unix epoch seconds.
     """
-    raw = source_stream(spark, EMPLOYEE_COUNTS, landing_dir, fmt)
+    raw = source_stream(spark, EMPLOYEE_COUNTS, landing_dir, fmt, max_files_per_trigger)
     snapshots = raw.select(
         to_integer("company_id").alias("company_id"),
         epoch_to_timestamp("time_recorded", "SECOND").alias("time_recorded"),
