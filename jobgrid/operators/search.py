@@ -21,6 +21,22 @@ from jobgrid.functions import words
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
+def _counted(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``counts``, each of its ``words`` once with its ``times``, instead of these.
+
+    Equal words stand side by side once sorted, so a document is counted by itself and no word is moved for it.
+    """
+    in_order = documents.withColumn("words", F.sort_array("words")).withColumn("length", F.size("words").cast("long"))
+    places = F.when(F.col("length") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
+    new = F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    runs = in_order.withColumn("starts", new).withColumn("ends", F.concat(F.slice("starts", 2, F.size("words") + 1), F.array(F.size("words"))))
+    counts = F.transform(
+        F.arrays_zip("starts", "ends"),
+        lambda run: F.struct(F.get("words", run["starts"]).alias("word"), (run["ends"] - run["starts"]).cast("long").alias("times")),
+    )
+    return runs.withColumn("counts", F.when(F.col("length") > 0, counts)).drop("words", "starts", "ends")
+
+
 def build_index(documents: DataFrame, keys: list[str], texts: list[str], folder: str) -> None:
     """Index the words of the distinct rows of ``documents`` in ``folder``, which must be new.
 
@@ -32,12 +48,11 @@ def build_index(documents: DataFrame, keys: list[str], texts: list[str], folder:
     distinct = documents.select(columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
     found = F.concat(*(F.coalesce(words(text), F.array().cast("array<string>")) for text in texts))
     numbered = distinct.select(F.monotonically_increasing_id().alias("document"), *keys, found.alias("words"))
-    numbered.withColumn("length", F.size("words").cast("long")).write.parquet(f"{folder}/documents")
+    _counted(numbered).write.parquet(f"{folder}/documents")
 
     stored = spark.read.parquet(f"{folder}/documents")
-    held = stored.select("document", "length", F.explode("words").alias("word")).groupBy("word", "document", "length")
-    held = held.agg(F.count("*").alias("times")).repartitionByRange("word", "document").sortWithinPartitions("word", "document")
-    held.write.parquet(f"{folder}/postings")
+    held = stored.select("document", "length", F.inline("counts")).select("word", "document", "length", "times")
+    held.repartitionByRange("word", "document").sortWithinPartitions("word", "document").write.parquet(f"{folder}/postings")
     stored.agg(F.count("*").alias("documents"), F.sum("length").alias("words")).write.parquet(f"{folder}/corpus")
 
 
@@ -70,4 +85,4 @@ def search(spark: SparkSession, folder: str, searches: list[str], k: int) -> Dat
     )
     best = Window.partitionBy("search").orderBy(F.desc("score"), "document")
     top = scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k)
-    return top.join(spark.read.parquet(f"{folder}/documents").drop("words", "length"), "document").drop("document")
+    return top.join(spark.read.parquet(f"{folder}/documents").drop("counts", "length"), "document").drop("document")

@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from jobgrid.operators.search import build_index, search
+from jobgrid.operators.search import _counted, build_index, search
 from jobgrid.plans.text import ranked_posting_search
 from jobgrid.sources.files import read_raw_table
 
@@ -78,6 +78,14 @@ def test_a_search_reads_only_its_words(spark, scratch_dir):
     assert [r["job_id"] for r in found.collect()] == ["2"]
 
 
+def test_words_are_counted_where_their_document_is(spark):
+    rows = [(1, ["b", "a", "b", "é", "b"]), (2, []), (3, ["a"]), (4, ["the"] * 9000)]
+    counted = _counted(spark.createDataFrame(rows, "document long, words array<string>"))
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    found = {r["document"]: (r["length"], {c["word"]: c["times"] for c in r["counts"] or []}) for r in counted.collect()}
+    assert found == {i: (len(held), dict(Counter(held))) for i, held in rows}
+
+
 def test_empty_table(spark, scratch_dir):
     df = spark.createDataFrame([], "job_id string, title string").where(F.lit(True))
     build_index(df, ["job_id"], ["title"], f"{scratch_dir}/index")
