op9_ngram_join: near copies are compared under their rarer signatures only

Symptom: Where many documents are near copies, a few tasks of the last comparison ran far longer than the rest.
Evidence: On 51,282 documents with a large group of near copies, the longest task of that join took 18.9 s and the median 6.2 s (event log); up to 1,529 sets shared one signature, and all were compared.
Fix: Similar sets share several signatures, so each set now leaves out as many of its commonest ones as it can without missing a similar set.
Effect: at 0.6 GB of input CPU 753 -> 803 s, shuffle 4.66 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 3.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 6622 -> 4955 s, shuffle 61.94 -> 57.79 GB, spill 0.00 -> 0.00 GB, read 48.44 -> 44.78 GB, longest task 100 -> 39 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 1532 -> 791 s, shuffle 1.59 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.32 GB, longest task 104 -> 30 s, peak JVM execution memory of a task 240 -> 237 MB.

@@ -11,7 +11,8 @@ again in another way, and so is every set that agrees with it in empty
 parts only, since that takes more than e as well.
 
 Identical sets count once, and ``grouping`` decides which sets that share a
-signature are compared in full.
+signature are compared in full.  Most similar sets share several signatures,
+so each set can do without its commonest ones when the last pairs are formed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobgrid.llm.grouping import linked_groups, shared_signatures
@@ -177,8 +178,21 @@ def outline(grams: np.ndarray, percent: int, cut: int) -> np.ndarray:
     return np.packbits(np.bincount(bits, minlength=64 * longs).astype(np.uint8) & 1).view(np.int64)
 
 
+def least_shared(grams: np.ndarray, percent: int, cut: int) -> int:
+    """How many signatures of this cut the set shares at least with every set that is similar but not identical.
+
+    They agree in all parts but those that hold one of the n-grams in which
+    they differ; only what is empty in this set gives no signature.
+    """
+    ends = _band_ends(percent, 1 << len(grams).bit_length())
+    number, _ = _parts(percent, ends[max(0, cut - 2)], ends[cut] - 1)
+    filled = len(np.unique(((grams >> np.uint64(32)) * np.uint64(number)) >> np.uint64(32)))
+    largest = min(ends[cut] - 1, len(grams) * 100 // percent)
+    return max(1, filled - (len(grams) + largest) * (100 - percent) // (100 + percent))
+
+
 def _outlines(sets: DataFrame, percent: int) -> DataFrame:
-    """``(id, cut, outline)`` for both cuts of every set; ``cut`` is its last bit."""
+    """``(id, cut, shared, outline)`` for both cuts of every set; ``cut`` is its last bit, ``shared`` as in ``least_shared``."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,12 +201,24 @@ def _outlines(sets: DataFrame, percent: int) -> DataFrame:
                 grams = held.values.to_numpy().view(np.uint64)
                 ends = _band_ends(percent, 1 << len(grams).bit_length())
                 band = int(np.searchsorted(ends, len(grams), "right"))
-                rows += [(number.as_py(), cut & 1, outline(grams, percent, cut)) for cut in (band, band + 1)]
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
-            columns = zip(*rows) if rows else ([],) * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "cut", "outline"])
+                rows += [(number.as_py(), cut & 1, least_shared(grams, percent, cut), outline(grams, percent, cut)) for cut in (band, band + 1)]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            columns = zip(*rows) if rows else ([],) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "cut", "shared", "outline"])
 
-    return sets.select("id", "grams").mapInArrow(draw, "id long, cut long, outline array<long>")
+    return sets.select("id", "grams").mapInArrow(draw, "id long, cut long, shared long, outline array<long>")
+
+
+def _rarest(members: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``members`` with their ``outline``, without those under signatures that their set can do without.
+
+    All sets rank signatures alike, the commonest first.  Of ``shared`` common
+    ones the rarest comes at place ``shared`` or later in both sets, so two
+    similar sets still meet there.
+    """
+    commonest = Window.partitionBy("id", "cut").orderBy(F.desc("items"), "signature")
+    placed = members.withColumn("cut", F.col("signature").bitwiseAND(1)).withColumn("place", F.row_number().over(commonest))
+    return placed.join(outlines, ["id", "cut"]).where("place >= shared").drop("place", "shared")
 
 
 def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], percent: int) -> Column:
@@ -234,7 +260,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         members,
         lambda pairs: _links(pairs, sets, percent),
         lambda a, b: _may_be_similar(a, b, percent),
-        lambda rest: rest.withColumn("cut", F.col("signature").bitwiseAND(1)).join(_outlines(sets, percent), ["id", "cut"]),
+        lambda rest: _rarest(rest, _outlines(sets, percent)),
     )
     component = F.coalesce("component", "id", "doc_id")
     return (

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from jobgrid.llm.ngram_join import _band_ends, outline, signatures, similar_groups
+from jobgrid.llm.ngram_join import _band_ends, _rarest, least_shared, outline, signatures, similar_groups
 
 
 def plain_groups(rows, words, percent):
@@ -56,6 +56,35 @@ def test_similar_sets_share_a_signature():
                 assert np.intersect1d(signatures(np.sort(a), percent), signatures(np.sort(b), percent)).size
 
 
+def test_similar_sets_share_as_many_signatures_as_promised():
+    random = np.random.default_rng(6)
+    more = 0
+    for _ in range(2000):
+        size, percent = int(random.integers(6, 400)), int(random.choice([80, 85]))
+        grams = random.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2)
+        lost = int(random.integers(0, size * (100 - percent) // 100 + 1))
+        won = int(random.integers(0, (size - lost) * 100 // percent - size + 1)) if (size - lost) * 100 // percent >= size else 0
+        a, b = np.sort(grams[:size]), np.sort(grams[lost : size + won])
+        if not lost + won or 100 * (size - lost) < percent * (size + won):
+            continue
+        bands = [int(np.searchsorted(_band_ends(percent, 1 << len(x).bit_length()), len(x), "right")) for x in (a, b)]
+        common = np.intersect1d(signatures(a, percent), signatures(b, percent))
+        for cut in {bands[0], bands[0] + 1} & {bands[1], bands[1] + 1}:
+            promised = max(least_shared(x, percent, cut) for x in (a, b))
+            assert np.count_nonzero(common & np.uint64(1) == np.uint64(cut & 1)) >= promised
+            more += promised > 1
+    assert more > 500
+
+
+def test_sets_meet_under_their_rarest_common_signature(spark):
+    # Both sets are under 0, 2 and 4, of which 4 is the rarest.  The first one knows only that similar sets share two signatures with it.
+    rows = [(i, s, items) for i in (1, 2) for s, items in ((0, 900), (2, 70), (4, 2))] + [(1, 6, 70), (2, 1, 900)]
+    members = spark.createDataFrame(rows, "id long, signature long, items long")
+    outlines = spark.createDataFrame([(1, 0, 2, [7]), (2, 0, 3, [8]), (2, 1, 1, [9])], "id long, cut long, shared long, outline array<long>")
+    found = {(r["id"], r["signature"], *r["outline"]) for r in _rarest(members, outlines).collect()}
+    assert found == {(1, 2, 7), (1, 6, 7), (1, 4, 7), (2, 4, 8), (2, 1, 9)}
+
+
 def test_outlines_differ_in_almost_as_many_bits_as_the_sets_in_ngrams():
     random = np.random.default_rng(4)
     for size, changed in ((8, 1), (40, 3), (1000, 60), (1000, 90), (60_000, 5_000)):
